@@ -33,9 +33,9 @@ def _names(flags: list[tuple[str, Column]]) -> Column:
 
 # ---- order totals ---------------------------------------------------------
 
-def computed_total(items: Column = F.col("items")) -> Column:
+def computed_total(items: Column | None = None) -> Column:
     """Exact item sum (cent-rounded prices) as a double."""
-    return money_double(items_total(items))
+    return money_double(items_total(F.col("items") if items is None else items))
 
 
 def order_total(bronze: DataFrame) -> DataFrame:

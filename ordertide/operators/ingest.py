@@ -62,8 +62,9 @@ def parse_payloads(projected: DataFrame) -> DataFrame:
     return projected.select(*cols, F.explode(F.array(parse_order_json(F.col("json_value")))).alias("payload"))
 
 
-def payload_fields(payload: Column = F.col("payload")) -> list[Column]:
+def payload_fields(payload: Column | None = None) -> list[Column]:
     """The six payload fields as columns, ts still text."""
+    payload = F.col("payload") if payload is None else payload
     return [payload.getField(name).alias(name) for name in PAYLOAD_FIELDS]
 
 

@@ -131,3 +131,212 @@ def attach_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 def nest_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per order with its ordered item array."""
     return nest.nest_order_lines(read_table(spark, data_dir, "order_lines"), read_table(spark, data_dir, "dim_products"))
+
+
+
+# ---- reference statements -------------------------------------------------
+#
+# The queries above restated in plain SQL (DuckDB dialect) over the tables
+# registered as views under their own names. They are independent
+# formulations used by the test suite to check the Spark jobs row for row.
+# The row-level audits are built by functions whose ``carry`` adds columns
+# (the summary carries p_date through them).
+
+# Money: each price rounded half-up to cents, lines summed exactly.
+_ITEM_AMOUNTS = (
+    "list_transform(items, lambda x: CAST(x.qty AS DECIMAL(38,2)) * TRY_CAST(x.unit_price AS DECIMAL(18,2)))"
+)
+_COMPUTED_TOTAL = f"""CASE WHEN items IS NULL THEN NULL
+         WHEN list_count({_ITEM_AMOUNTS}) < len(items) THEN NULL
+         ELSE CAST(coalesce(list_sum({_ITEM_AMOUNTS}), 0) AS DOUBLE) END"""
+
+# A dimension price: trimmed text that is a decimal number, else NULL.
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def _price_sql(col: str) -> str:
+    trimmed = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+    return f"CASE WHEN regexp_matches({trimmed}, '{_NUMBER}') THEN CAST({trimmed} AS DOUBLE) END"
+
+
+def _carried(carry: list[str], prefix: str = "") -> str:
+    return "".join(f", {prefix}{c}" for c in carry)
+
+
+def order_totals_sql(carry: list[str] = ()) -> str:
+    """Stated beside recomputed total for every bronze row."""
+    return f"""
+SELECT topic, "partition", "offset", order_id{_carried(carry)},
+       total_amount AS stated_total,
+       {_COMPUTED_TOTAL} AS computed_total
+FROM bronze_orders
+"""
+
+
+def orders_missing_fields_sql(carry: list[str] = ()) -> str:
+    """Bronze rows breaking the completeness rules, with the rule names."""
+    return f"""
+SELECT topic, "partition", "offset", order_id{_carried(carry)}, violations
+FROM (
+  SELECT *,
+         list_filter([
+           CASE WHEN order_id IS NULL OR customer_id IS NULL OR ts IS NULL OR items IS NULL
+                     OR total_amount IS NULL OR country IS NULL THEN 'missing_field' END,
+           CASE WHEN len(items) = 0 THEN 'no_items' END,
+           CASE WHEN list_bool_or(list_transform(items, lambda x: x IS NULL OR x.product_id IS NULL
+                     OR x.qty IS NULL OR x.unit_price IS NULL OR x.category IS NULL)) THEN 'bad_item' END
+         ], lambda v: v IS NOT NULL) AS violations
+  FROM bronze_orders
+)
+WHERE len(violations) > 0
+"""
+
+
+def items_out_of_bounds_sql(carry: list[str] = ()) -> str:
+    """Bronze items breaking the product, quantity (1 to 3) or price-range rules."""
+    return f"""
+WITH ranges AS (
+  SELECT product_id, {_price_sql('price_min')} AS lo, {_price_sql('price_max')} AS hi
+  FROM dim_products
+),
+items AS (
+  SELECT topic, "partition", "offset", order_id{_carried(carry)}, item_pos, items[item_pos] AS item
+  FROM (SELECT *, generate_subscripts(items, 1) AS item_pos FROM bronze_orders WHERE items IS NOT NULL)
+),
+checked AS (
+  SELECT i.*,
+         i.item.product_id IS NULL
+           OR NOT EXISTS (SELECT 1 FROM ranges r WHERE r.product_id = i.item.product_id) AS unknown,
+         EXISTS (SELECT 1 FROM ranges r WHERE r.product_id = i.item.product_id
+                 AND i.item.unit_price >= r.lo AND i.item.unit_price <= r.hi) AS in_range
+  FROM items i
+  WHERE i.item IS NOT NULL
+)
+SELECT topic, "partition", "offset", order_id, CAST(item_pos AS INTEGER) AS item_pos,
+       item.product_id AS product_id{_carried(carry)}, violations
+FROM (
+  SELECT *,
+         list_filter([
+           CASE WHEN unknown THEN 'unknown_product' END,
+           CASE WHEN item.qty IS NULL OR item.qty < 1 OR item.qty > 3 THEN 'qty_out_of_range' END,
+           CASE WHEN NOT unknown AND (item.unit_price IS NULL OR isnan(item.unit_price) OR NOT in_range)
+                THEN 'price_out_of_range' END
+         ], lambda v: v IS NOT NULL) AS violations
+  FROM checked
+)
+WHERE len(violations) > 0
+"""
+
+
+def order_total_mismatches_sql(carry: list[str] = ()) -> str:
+    """Bronze rows whose stated total is missing, not finite or 1e-6 or more off."""
+    return f"""
+SELECT topic, "partition", "offset", order_id{_carried(carry)}, stated_total, computed_total,
+       stated_total - computed_total AS difference
+FROM ({order_totals_sql(carry)})
+WHERE stated_total IS NULL OR isnan(stated_total) OR isinf(stated_total)
+   OR computed_total IS NULL OR abs(stated_total - computed_total) >= 1e-6
+"""
+
+
+def customer_country_mismatches_sql(carry: list[str] = ()) -> str:
+    """Bronze rows with an unknown customer or a country none of its rows carry."""
+    return f"""
+SELECT b.topic, b."partition", b."offset", b.order_id, b.customer_id, b.country{_carried(carry, 'b.')},
+       CASE WHEN NOT EXISTS (SELECT 1 FROM dim_customers c WHERE c.customer_id = b.customer_id)
+            THEN 'unknown_customer' ELSE 'country_mismatch' END AS reason
+FROM bronze_orders b
+WHERE NOT EXISTS (SELECT 1 FROM dim_customers c
+                  WHERE c.customer_id = b.customer_id AND c.country = b.country)
+"""
+
+
+ORDER_TOTALS_SQL = order_totals_sql()
+ORDERS_MISSING_FIELDS_SQL = orders_missing_fields_sql()
+ITEMS_OUT_OF_BOUNDS_SQL = items_out_of_bounds_sql()
+ORDER_TOTAL_MISMATCHES_SQL = order_total_mismatches_sql()
+CUSTOMER_COUNTRY_MISMATCHES_SQL = customer_country_mismatches_sql()
+
+DIMENSION_RULE_COUNTS_SQL = f"""
+WITH p AS (
+  SELECT count(*) AS n_rows,
+         count(*) FILTER (WHERE
+             product_id IS NULL OR regexp_replace(product_id, '\\s', '', 'g') = ''
+             OR category IS NULL OR regexp_replace(category, '\\s', '', 'g') = ''
+             OR {_price_sql('price_min')} IS NULL OR {_price_sql('price_max')} IS NULL) AS missing_field,
+         count(*) FILTER (WHERE {_price_sql('price_min')} > {_price_sql('price_max')}) AS inverted_range
+  FROM dim_products
+),
+pk AS (SELECT coalesce(sum(n) FILTER (WHERE n > 1), 0) AS v
+       FROM (SELECT product_id, count(*) AS n FROM dim_products GROUP BY product_id)),
+ck AS (SELECT coalesce(sum(n) FILTER (WHERE n > 1), 0) AS v
+       FROM (SELECT customer_id, count(*) AS n FROM dim_customers GROUP BY customer_id))
+SELECT 'dim_products' AS table_name, 'empty_table' AS rule, CAST(n_rows = 0 AS BIGINT) AS violations FROM p
+UNION ALL SELECT 'dim_products', 'missing_field', missing_field FROM p
+UNION ALL SELECT 'dim_products', 'inverted_range', inverted_range FROM p
+UNION ALL SELECT 'dim_products', 'repeated_key', CAST(v AS BIGINT) FROM pk
+UNION ALL SELECT 'dim_customers', 'empty_table', CAST(count(*) = 0 AS BIGINT) FROM dim_customers
+UNION ALL SELECT 'dim_customers', 'repeated_key', CAST(v AS BIGINT) FROM ck
+"""
+
+AUDIT_COUNTS_BY_DATE_SQL = f"""
+WITH rules(rule) AS (VALUES ('missing_field'), ('no_items'), ('bad_item'), ('unknown_product'),
+                            ('qty_out_of_range'), ('price_out_of_range'), ('total_mismatch'),
+                            ('unknown_customer'), ('country_mismatch')),
+dates AS (SELECT p_date, count(*) AS row_count FROM bronze_orders GROUP BY p_date),
+hits AS (
+  SELECT p_date, unnest(violations) AS rule FROM ({orders_missing_fields_sql(['p_date'])})
+  UNION ALL SELECT p_date, unnest(violations) FROM ({items_out_of_bounds_sql(['p_date'])})
+  UNION ALL SELECT p_date, 'total_mismatch' FROM ({order_total_mismatches_sql(['p_date'])})
+  UNION ALL SELECT p_date, reason FROM ({customer_country_mismatches_sql(['p_date'])})
+),
+counted AS (SELECT p_date, rule, count(*) AS n FROM hits GROUP BY p_date, rule)
+SELECT d.p_date, r.rule, CAST(coalesce(c.n, 0) AS BIGINT) AS violations, CAST(d.row_count AS BIGINT) AS row_count
+FROM dates d CROSS JOIN rules r
+LEFT JOIN counted c ON c.p_date IS NOT DISTINCT FROM d.p_date AND c.rule = r.rule
+"""
+
+LATEST_INGESTED_ORDERS_SQL = """
+SELECT p_date, order_id, customer_id, total_amount, country, ingested_at
+FROM bronze_orders
+ORDER BY ingested_at DESC NULLS LAST, order_id ASC NULLS LAST, topic ASC NULLS LAST,
+         "partition" ASC NULLS LAST, "offset" ASC NULLS LAST
+LIMIT 5
+"""
+
+LINE_CATEGORIES_SQL = """
+WITH agreed AS (
+  SELECT product_id,
+         CASE WHEN bool_and(category IS NOT NULL) AND min(category) = max(category) THEN min(category) END AS category
+  FROM dim_products GROUP BY product_id
+)
+SELECT l.order_id, l.line_no, l.product_id, l.qty, l.unit_price, a.category
+FROM order_lines l LEFT JOIN agreed a ON a.product_id = l.product_id
+"""
+
+HEADER_COUNTRIES_SQL = """
+WITH agreed AS (
+  SELECT customer_id,
+         CASE WHEN bool_and(country IS NOT NULL) AND min(country) = max(country) THEN min(country) END AS country
+  FROM dim_customers GROUP BY customer_id
+)
+SELECT h.order_id, h.customer_id, h.ts, a.country
+FROM order_heads h LEFT JOIN agreed a ON a.customer_id = h.customer_id
+"""
+
+NESTED_ORDERS_SQL = f"""
+SELECT order_id,
+       list({{'product_id': product_id, 'qty': qty, 'unit_price': unit_price, 'category': category}}
+            ORDER BY line_no ASC NULLS LAST, product_id ASC NULLS LAST, qty ASC NULLS LAST,
+                     unit_price ASC NULLS LAST) AS items,
+       CAST(count(*) AS INTEGER) AS item_count
+FROM ({LINE_CATEGORIES_SQL})
+GROUP BY order_id
+"""
+
+CUSTOMER_DIMENSION_SQL = "SELECT customer_id, country FROM dim_customers"
+
+PRODUCT_DIMENSION_SQL = f"""
+SELECT product_id, category, {_price_sql('price_min')} AS price_min, {_price_sql('price_max')} AS price_max
+FROM dim_products
+"""
