@@ -11,9 +11,39 @@ _ISO_PATTERN = (
 )
 
 
-def _group(text: Column, idx: int) -> Column:
-    part = F.regexp_extract(text, _ISO_PATTERN, idx)
-    return F.when(part != "", part)
+# The eight groups above, joined by commas in one pass of the pattern.
+_GROUPS = ",".join(f"${i}" for i in range(1, 9))
+
+
+def _instant_from_groups(parts: Column) -> Column:
+    """The UTC instant named by the eight pattern groups ('' for a group not present)."""
+
+    def part(i: int) -> Column:
+        return F.when(parts[i] != "", parts[i])
+
+    year = part(0).cast("int")
+    month = F.coalesce(part(1).cast("int"), F.lit(1))
+    day = F.coalesce(part(2).cast("int"), F.lit(1))
+    hour = F.coalesce(part(3).cast("int"), F.lit(0))
+    minute = F.coalesce(part(4).cast("int"), F.lit(0))
+    whole_sec = F.coalesce(part(5), F.lit("00"))
+    fraction = F.coalesce(part(6), F.lit("0"))
+    seconds = F.concat(whole_sec, F.lit("."), fraction).cast("decimal(8,6)")
+    zone = part(7)
+    zone_hours = F.substring(zone, 2, 2).cast("int")
+    zone_mins = F.substring(zone, 5, 2).cast("int")
+    is_utc = zone.isNull() | (zone == "Z")
+    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    zone_minutes = F.when(is_utc, F.lit(0)).otherwise(sign * (zone_hours * 60 + zone_mins))
+    fields_ok = (
+        (hour <= 23)
+        & (minute <= 59)
+        & (whole_sec.cast("int") <= 59)
+        & (is_utc | ((zone_hours <= 23) & (zone_mins <= 59)))
+    )
+    local = F.try_make_timestamp(year, month, day, hour, minute, seconds, F.lit("UTC"))
+    instant = F.timestamp_micros(F.unix_micros(local) - zone_minutes.cast("bigint") * F.lit(60_000_000))
+    return F.when(fields_ok, instant)
 
 
 def parse_event_time(text: Column) -> Column:
@@ -22,33 +52,14 @@ def parse_event_time(text: Column) -> Column:
     Missing parts mean the start of the period, no zone means UTC, and an
     offset shifts the time to UTC. Impossible dates (30 February), hours past
     23, minutes or seconds past 59 give NULL and never raise.
+
+    The pattern runs twice per row: once to test the text and once to cut it
+    into its groups. The groups are bound once through a one-element
+    ``transform``; referring to them directly would repeat the split inside
+    every branch of the conditionals, which Spark does not de-duplicate.
     """
-    matched = text.rlike(_ISO_PATTERN)
-    year = _group(text, 1).cast("int")
-    month = F.coalesce(_group(text, 2).cast("int"), F.lit(1))
-    day = F.coalesce(_group(text, 3).cast("int"), F.lit(1))
-    hour = F.coalesce(_group(text, 4).cast("int"), F.lit(0))
-    minute = F.coalesce(_group(text, 5).cast("int"), F.lit(0))
-    whole_sec = F.coalesce(_group(text, 6), F.lit("00"))
-    fraction = F.coalesce(_group(text, 7), F.lit("0"))
-    seconds = F.concat(whole_sec, F.lit("."), fraction).cast("decimal(8,6)")
-    zone = _group(text, 8)
-    zone_minutes = (
-        F.when(zone.isNull() | (zone == "Z"), F.lit(0))
-        .otherwise(
-            F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-            * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int"))
-        )
-    )
-    zone_ok = zone.isNull() | (zone == "Z") | (
-        (F.substring(zone, 2, 2).cast("int") <= 23) & (F.substring(zone, 5, 2).cast("int") <= 59)
-    )
-    fields_ok = (hour <= 23) & (minute <= 59) & (whole_sec.cast("int") <= 59) & zone_ok
-    local = F.try_make_timestamp(year, month, day, hour, minute, seconds, F.lit("UTC"))
-    instant = F.timestamp_micros(
-        F.unix_micros(local) - zone_minutes.cast("bigint") * F.lit(60_000_000)
-    )
-    return F.when(matched & fields_ok, instant)
+    parts = F.split(F.regexp_replace(text, _ISO_PATTERN, _GROUPS), ",")
+    return F.when(text.rlike(_ISO_PATTERN), F.transform(F.array(parts), _instant_from_groups)[0])
 
 
 def utc_date(ts: Column) -> Column:

@@ -244,47 +244,67 @@ def audit_dimensions(products_text: DataFrame, customers: DataFrame) -> DataFram
 # ---- summary --------------------------------------------------------------
 
 def audit_counts(
-    bronze: DataFrame, products_text: DataFrame, customers: DataFrame, by: list[str] | None = None
+    bronze: DataFrame,
+    products_text: DataFrame,
+    customers: DataFrame,
+    by: list[str] | None = None,
+    scope: Column | None = None,
+    extra_rules: list[tuple[str, Column]] | None = None,
 ) -> DataFrame:
     """Violations per rule (rows, or items for the item rules), grouped by ``by``.
 
-    Two aggregations, one over rows (joined to the per-customer country sets)
-    and one over exploded items (joined to the per-product ranges), each
-    partially aggregated before its shuffle, so a hot key or date costs no
-    more than a cold one. Every group of ``by`` present in the input gets all
-    rules, zeros included. Adds ``row_count`` per group.
+    One pass over ``bronze`` and one aggregation: each row is joined to its
+    customer's countries, its items are exploded (a row without items keeps
+    one entry) and joined to their product's ranges, and a single partial
+    aggregation counts row rules on each row's first entry and item rules on
+    every item. A hot key or date costs no more than a cold one, and an
+    expensive input (parsed messages) is read once.
+
+    Order rules count only rows where ``scope`` holds (all rows by default);
+    ``extra_rules`` are (rule, flag) pairs counted over every row. Every
+    group of ``by`` present in the input gets all rules, zeros included.
+    Output: ``by`` columns, ``row_count`` (rows in scope), rule, violations.
     """
     by = list(by or [])
-    rows = bronze.select(*by, "order_id", "customer_id", "ts", "items", "total_amount", "country").join(
-        customer_countries(customers), "customer_id", "left"
-    )
+    extra_rules = list(extra_rules or [])
     row_flags = row_rule_flags() + [
         ("total_mismatch", total_mismatch(F.col("total_amount"), computed_total()))
     ] + customer_rule_flags()
-    row_aggs = [F.count(F.lit(1)).alias("row_count")] + [F.count_if(flag).alias(name) for name, flag in row_flags]
-    row_counts = rows.groupBy(*by).agg(*row_aggs) if by else rows.agg(*row_aggs)
-
-    items = items_with_ranges(bronze, products_text, *by)
-    item_aggs = [F.count_if(flag).alias(name) for name, flag in item_rule_flags()]
-    item_counts = items.groupBy(*by).agg(*item_aggs) if by else items.agg(*item_aggs)
-
-    def rule_rows(counts: DataFrame, rules: list[str]) -> DataFrame:
-        per_rule = F.array(
-            *[
-                F.struct(F.lit(r).alias("rule"), F.coalesce(F.col(r), F.lit(0)).cast("bigint").alias("violations"))
-                for r in rules
-            ]
-        )
-        return counts.select(*by, F.col("row_count").cast("bigint").alias("row_count"), F.inline(per_rule))
-
-    row_rules = [name for name, _ in row_flags]
-    if by:
-        # Dates without any item still get the item rules, with zeros.
-        item_counts = row_counts.select(*by, "row_count").join(item_counts, on=by, how="left")
-        row_part = rule_rows(row_counts, row_rules)
-    else:
-        # Global aggregates always yield exactly one row, even over no input.
-        row_part = rule_rows(row_counts, row_rules)
-        item_counts = item_counts.select("*", F.lit(None).alias("row_count"))
-    item_part = rule_rows(item_counts, ITEM_RULES)
-    return row_part.unionByName(item_part)
+    in_scope = F.lit(True) if scope is None else F.coalesce(scope, F.lit(False))
+    rows = bronze.join(customer_countries(customers), "customer_id", "left").select(
+        *by,
+        in_scope.alias("_in_scope"),
+        *[flag.alias(f"_row_{name}") for name, flag in row_flags],
+        *[flag.alias(f"_extra_{name}") for name, flag in extra_rules],
+        F.posexplode_outer("items").alias("_pos", "_item"),
+    )
+    entries = rows.select(
+        *by,
+        "_in_scope",
+        *[f"_row_{name}" for name, _ in row_flags],
+        *[f"_extra_{name}" for name, _ in extra_rules],
+        F.coalesce(F.col("_pos") == 0, F.lit(True)).alias("_first"),
+        F.col("_item").isNotNull().alias("_is_item"),
+        F.col("_item.product_id").alias("product_id"),
+        F.col("_item.qty").alias("qty"),
+        F.col("_item.unit_price").alias("unit_price"),
+    ).join(product_ranges(products_text), "product_id", "left")
+
+    first_in_scope = F.col("_first") & F.col("_in_scope")
+    counted = (
+        [F.count_if(first_in_scope).alias("row_count")]
+        + [F.count_if(first_in_scope & F.col(f"_row_{name}")).alias(name) for name, _ in row_flags]
+        + [F.count_if(F.col("_in_scope") & F.col("_is_item") & flag).alias(name) for name, flag in item_rule_flags()]
+        + [F.count_if(F.col("_first") & F.col(f"_extra_{name}")).alias(name) for name, _ in extra_rules]
+    )
+    counts = entries.groupBy(*by).agg(*counted) if by else entries.agg(*counted)
+    rules = [name for name, _ in extra_rules] + [name for name, _ in row_flags[:3]] + ITEM_RULES + [
+        name for name, _ in row_flags[3:]
+    ]
+    per_rule = F.array(
+        *[
+            F.struct(F.lit(r).alias("rule"), F.coalesce(F.col(r), F.lit(0)).cast("bigint").alias("violations"))
+            for r in rules
+        ]
+    )
+    return counts.select(*by, F.col("row_count").cast("bigint").alias("row_count"), F.inline(per_rule))

@@ -105,10 +105,10 @@ def parse_messages(envelopes: DataFrame, policy: str = STRICT, clock: Column | N
     )
 
 
-def accepted(parsed: DataFrame) -> DataFrame:
-    """Accepted messages as bronze rows (13 columns); the payload text is dropped."""
+def bronze_projection() -> list[Column]:
+    """The 13 bronze columns of a parsed message; the payload text is dropped."""
     payload = F.col("payload")
-    return parsed.filter(F.col("reject_reason").isNull()).select(
+    return [
         *[F.col(c) for c in LINEAGE_COLUMNS],
         payload.getField("order_id").alias("order_id"),
         payload.getField("customer_id").alias("customer_id"),
@@ -118,7 +118,12 @@ def accepted(parsed: DataFrame) -> DataFrame:
         payload.getField("country").alias("country"),
         F.col("ingested_at"),
         F.col("p_date"),
-    )
+    ]
+
+
+def accepted(parsed: DataFrame) -> DataFrame:
+    """Accepted messages as bronze rows (13 columns)."""
+    return parsed.filter(F.col("reject_reason").isNull()).select(*bronze_projection())
 
 
 def rejected(parsed: DataFrame, with_reason: bool = False) -> DataFrame:

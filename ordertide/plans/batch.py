@@ -71,21 +71,21 @@ def bronze_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_audits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reject reasons and order faults over the whole topic backlog, before ingest."""
+    """Reject reasons and order faults over the whole topic backlog, before ingest.
+
+    Messages are parsed once under the strict policy; reject reasons are
+    counted over every message and the order rules over the accepted ones,
+    all in the same single-pass aggregation.
+    """
     parsed = ingest.parse_messages(_messages(spark, data_dir), ingest.STRICT, F.lit(None).cast("timestamp"))
-    reasons = parsed.filter(F.col("reject_reason").isNotNull()).groupBy(F.col("reject_reason").alias("rule")).agg(
-        F.count(F.lit(1)).alias("violations")
-    )
-    all_reasons = spark.createDataFrame([(r,) for r in ingest.STRICT_REASONS], "rule string")
-    reason_rows = all_reasons.join(reasons, "rule", "left").select(
-        "rule", F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations")
-    )
-    rule_rows = audits.audit_counts(
-        ingest.accepted(parsed),
+    reason = F.col("reject_reason")
+    return audits.audit_counts(
+        parsed.select(*ingest.bronze_projection(), reason),
         read_table(spark, data_dir, "dim_products"),
         read_table(spark, data_dir, "dim_customers"),
+        scope=reason.isNull(),
+        extra_rules=[(r, F.coalesce(reason == r, F.lit(False))) for r in ingest.STRICT_REASONS],
     ).select("rule", "violations")
-    return reason_rows.unionByName(rule_rows)
 
 
 def message_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
