@@ -143,10 +143,31 @@ def quarantine_schema(policy: str):
     return STRICT_QUARANTINE if policy == STRICT else QUARANTINE
 
 
+def quarantined(envelopes: DataFrame, policy: str = LENIENT, clock: Column | None = None) -> DataFrame:
+    """The quarantine rows of a message DataFrame under a policy.
+
+    The lenient policy rejects only NULL or blank payloads, which needs no
+    JSON parse, so its quarantine reads the payload text alone; the strict
+    policy's reasons come from the parse.
+    """
+    if policy != LENIENT:
+        return rejected(parse_messages(envelopes, policy, clock), with_reason=policy == STRICT)
+    stamped = envelope_project(envelopes).select(
+        *[F.col(c) for c in LINEAGE_COLUMNS],
+        F.col("json_value"),
+        (clock if clock is not None else F.current_timestamp()).alias("ingested_at"),
+    )
+    return stamped.filter(is_blank(F.col("json_value"))).select(
+        *[F.col(c) for c in LINEAGE_COLUMNS],
+        F.col("json_value").alias("_corrupt"),
+        F.col("ingested_at"),
+        utc_date(F.col("ingested_at")).alias("p_date"),
+    )
+
+
 def route(envelopes: DataFrame, policy: str = LENIENT, clock: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """(bronze rows, quarantine rows) of a message DataFrame under a policy."""
-    parsed = parse_messages(envelopes, policy, clock)
-    return accepted(parsed), rejected(parsed, with_reason=policy == STRICT)
+    return accepted(parse_messages(envelopes, policy, clock)), quarantined(envelopes, policy, clock)
 
 
 def payload_expand(envelopes: DataFrame) -> DataFrame:

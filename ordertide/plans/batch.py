@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ordertide.operators import audits, enrich, ingest, nest, preview
 from ordertide.sources import bronze as bronze_source
 from ordertide.sources.dimensions import customer_csv_scan as _customers, product_csv_scan as _products
-from ordertide.sources.tables import read_table, table_path
+from ordertide.sources.tables import read_table, spread_narrow, table_path
 
 
 def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "order_messages")
+    return spread_narrow(read_table(spark, data_dir, "order_messages"))
 
 
 def latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from ordertide.session import run_folder
 from ordertide.sources.bronze import read_sink_table, register_bronze
 from ordertide.sources.dimensions import customer_csv_scan, product_csv_scan
 from ordertide.sources.messages import MessageSource
-from ordertide.sources.tables import read_table
+from ordertide.sources.tables import read_table, spread_narrow
 from ordertide.streaming.pipeline import IngestConfig, backfill, run_ingest
 from ordertide.streaming.publish import publish_to_log, to_messages
 
@@ -77,7 +77,8 @@ def strict_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the whole backlog in one batch into its own folders and return bronze."""
     run = run_folder(spark, "bronze_backfill")
-    backfill(spark, read_table(spark, data_dir, "order_messages"), f"{run}/bronze", f"{run}/quarantine")
+    messages = spread_narrow(read_table(spark, data_dir, "order_messages"))
+    backfill(spark, messages, f"{run}/bronze", f"{run}/quarantine")
     return read_sink_table(spark, f"{run}/bronze", ingest.BRONZE)
 
 
@@ -123,7 +124,7 @@ def export_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the export in bronze through the message path in one batch; show its five latest orders."""
     run = run_folder(spark, "export_latest_orders")
     publish_to_log(spark, to_messages(_export_events(spark, data_dir)), f"{run}/log")
-    messages = spark.read.schema(ENVELOPE).parquet(f"{run}/log")
+    messages = spread_narrow(spark.read.schema(ENVELOPE).parquet(f"{run}/log"))
     backfill(spark, messages, f"{run}/bronze", f"{run}/quarantine")
     register_bronze(spark, f"{run}/bronze", "bronze_orders")
     return preview.latest_orders(spark, "bronze_orders", 5)
