@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.operators import audits, enrich, ingest, nest, preview
+from ordertide.operators import arrivals, audits, enrich, ingest, nest, preview
 from ordertide.sources import bronze as bronze_source
 from ordertide.sources.dimensions import customer_csv_scan as _customers, product_csv_scan as _products
 from ordertide.sources.tables import read_table, spread_narrow, table_path
@@ -134,6 +134,16 @@ def nest_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+def repeated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that landed in bronze at more than one message position."""
+    return arrivals.repeated_orders(_bronze(spark, data_dir))
+
+
+def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival date, how late (or early) orders landed against their event time."""
+    return arrivals.arrival_lag(_bronze(spark, data_dir))
+
+
 # ---- reference statements -------------------------------------------------
 #
 # The queries above restated in plain SQL (DuckDB dialect) over the tables
@@ -340,3 +350,31 @@ PRODUCT_DIMENSION_SQL = f"""
 SELECT product_id, category, {_price_sql('price_min')} AS price_min, {_price_sql('price_max')} AS price_max
 FROM dim_products
 """
+
+REPEATED_ORDERS_SQL = """
+SELECT order_id,
+       CAST(count(DISTINCT (topic, "partition", "offset")) AS BIGINT) AS positions,
+       CAST(count(*) AS BIGINT) AS rows,
+       min(ingested_at) AS first_ingested_at,
+       max(ingested_at) AS last_ingested_at
+FROM bronze_orders
+WHERE order_id IS NOT NULL
+GROUP BY order_id
+HAVING count(DISTINCT (topic, "partition", "offset")) > 1
+"""
+
+ARRIVAL_LAG_SQL = """
+WITH lags AS (
+  SELECT p_date, (epoch_us(ingested_at) - epoch_us(ts)) / 1e6 AS lag FROM bronze_orders
+)
+SELECT p_date,
+       CAST(count(*) AS BIGINT) AS row_count,
+       CAST(count(lag) AS BIGINT) AS timed_rows,
+       CAST(count(*) FILTER (WHERE lag > 86400) AS BIGINT) AS late_rows,
+       CAST(count(*) FILTER (WHERE lag < 0) AS BIGINT) AS future_rows,
+       CAST(min(lag) AS DOUBLE) AS min_lag_seconds,
+       CAST(avg(lag) AS DOUBLE) AS avg_lag_seconds,
+       CAST(max(lag) AS DOUBLE) AS max_lag_seconds
+FROM lags
+GROUP BY p_date
+"""

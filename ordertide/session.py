@@ -26,8 +26,11 @@ def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none (a local run), a fresh local folder is
-    created and registered as the checkpoint folder.
+    Every job writes its tables, logs and stream checkpoints under it, so
+    they outlive any one executor. When the session names none, a local-mode
+    session gets a fresh local folder registered as its checkpoint folder;
+    on a cluster a machine-local folder would be lost with its machine, so
+    the job refuses to run instead.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -39,7 +42,9 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         current = sc.getCheckpointDir()
         if current:
-            return current
+            return current.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on the cluster's shared file system")
         root = tempfile.mkdtemp(prefix="ordertide-")
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -19,6 +19,8 @@ CASES = {
     "nest_order_lines": (batch.nest_order_lines, batch.NESTED_ORDERS_SQL, False),
     "customer_csv_scan": (batch.customer_csv_scan, batch.CUSTOMER_DIMENSION_SQL, False),
     "product_csv_scan": (batch.product_csv_scan, batch.PRODUCT_DIMENSION_SQL, False),
+    "repeated_orders": (batch.repeated_orders, batch.REPEATED_ORDERS_SQL, False),
+    "arrival_lag": (batch.arrival_lag, batch.ARRIVAL_LAG_SQL, False),
 }
 
 FOLDERS = ["sf0.001", "odd"]
