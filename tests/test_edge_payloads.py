@@ -34,6 +34,10 @@ CASES = {
     "string_in_double": (order(total='"7.5"'), None, "malformed_payload"),
     "word_in_int": (order(items='[{"product_id": "P1", "qty": "two", "unit_price": 3.5, "category": "t"}]'), None, "malformed_payload"),
     "big_int": (order(items='[{"product_id": "P1", "qty": 3000000000, "unit_price": 3.5, "category": "t"}]'), None, "malformed_payload"),
+    "item_not_object": (order(items="[42]"), None, "malformed_payload"),
+    "items_not_array": (order(items='"P1"'), None, "malformed_payload"),
+    # A number in the text field ts is read as its text, which is no readable time.
+    "ts_number": (order(ts="20240501"), None, "bad_timestamp"),
     "ts_word": (order(ts='"soon"'), None, "bad_timestamp"),
     "ts_30_february": (order(ts='"2024-02-30"'), None, "bad_timestamp"),
     "ts_zulu": (order(ts='"2024-05-01T10:00:00Z"'), None, None),
