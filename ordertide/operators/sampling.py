@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from ordertide.functions.money import TOTAL
 
 INDEX_BUCKETS = 64
+# Orders generated per task; a larger sample gets more tasks, not bigger ones.
+ORDERS_PER_TASK = 2_000_000
 
 
 def draw(seed: int, row: Column, purpose: str) -> Column:
@@ -92,7 +94,8 @@ def sample_order_table(
     prod = dense_index(products.select("product_id", "category", "price_min", "price_max"), "_prod_idx")
 
     row = F.col("_row")
-    orders = spark.range(n).select(
+    tasks = max(spark.sparkContext.defaultParallelism, -(-n // ORDERS_PER_TASK))
+    orders = spark.range(0, n, 1, tasks).select(
         F.col("id").alias("_row"),
         uniform_index(seed, row, "customer", F.lit(n_customers)).alias("_cust_idx"),
         (uniform_index(seed, row, "lines", F.lit(3)) + 1).cast("int").alias("_lines"),
