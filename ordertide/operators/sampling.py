@@ -6,9 +6,10 @@ depends on the partitioning; these draws do not, so the same inputs and
 seed give the same rows on 1 or 1000 executors.
 
 Dimension rows are each one equally likely candidate (repeats included).
-They get a dense 0..n-1 index computed without a single-task window: rows
-are hashed into buckets, numbered within each bucket, and offset by the
-cumulative size of the preceding buckets (a small table of bucket counts).
+They get a dense 0..n-1 index computed without a single-task window:
+copies are collapsed, distinct rows are hashed into buckets and numbered
+within each, offset by the cumulative size of the preceding buckets (a
+small table of bucket counts), and expanded back into one index per copy.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from ordertide.functions.money import TOTAL
 
 INDEX_BUCKETS = 64
+# Index rows generated from one chunk of a repeated dimension row.
+INDEX_CHUNK = 100_000
 # Orders generated per task; a larger sample gets more tasks, not bigger ones.
 ORDERS_PER_TASK = 2_000_000
 
@@ -50,18 +53,34 @@ def uuid_text(seed: int, row: Column) -> Column:
 def dense_index(dim: DataFrame, name: str = "idx", buckets: int = INDEX_BUCKETS) -> DataFrame:
     """Add a dense 0..n-1 index to a dimension, independent of its partitioning.
 
-    Identical rows are interchangeable, so ordering by all columns within a
-    bucket fixes the numbering. The bucket-start table has at most
-    ``buckets`` rows.
+    Copies of a row are interchangeable, so they are first collapsed into
+    one row with a multiplicity (a partial aggregation, so a row repeated
+    for a third of the table costs no more than any other). Distinct rows
+    are hashed into buckets and ordered by all columns within a bucket;
+    each gets the start of its index range from running sums of the
+    multiplicities, offset by the sizes of the preceding buckets (a table
+    of at most ``buckets`` rows). Each range is then expanded back into
+    one row per copy, in chunks spread over tasks.
     """
     cols = dim.columns
-    bucketed = dim.select("*", F.pmod(F.xxhash64(*cols), F.lit(buckets)).alias("_bucket"))
+    copies = dim.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
+    bucketed = copies.select("*", F.pmod(F.xxhash64(*cols), F.lit(buckets)).alias("_bucket"))
     within = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_last() for c in cols])
-    numbered = bucketed.select("*", (F.row_number().over(within) - 1).alias("_rank"))
-    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    ranked = bucketed.select(
+        "*", (F.sum("_m").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_m")).alias("_offset")
+    )
+    sizes = bucketed.groupBy("_bucket").agg(F.sum("_m").alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    return numbered.join(starts, "_bucket").select(*cols, (F.col("_start") + F.col("_rank")).alias(name))
+    located = ranked.join(starts, "_bucket").select(
+        *cols, "_m", (F.col("_start") + F.col("_offset")).alias("_first")
+    )
+    last_chunk = F.floor((F.col("_m") - 1) / F.lit(INDEX_CHUNK))
+    chunks = located.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)).alias("_chunk"))
+    spread = chunks.repartition("_first", "_chunk")
+    lo = F.col("_first") + F.col("_chunk") * F.lit(INDEX_CHUNK)
+    hi = F.col("_first") + F.least((F.col("_chunk") + 1) * F.lit(INDEX_CHUNK), F.col("_m")) - 1
+    return spread.select(*cols, F.explode(F.sequence(lo, hi)).alias(name))
 
 
 def _cents(bound: Column, rounding) -> Column:

@@ -153,3 +153,19 @@ def test_sampled_orders_publish_and_land(spark):
     landed = flows.sampled_orders_to_bronze(spark, path)
     assert landed.count() == n
     assert {r["order_id"] for r in landed.select("order_id").collect()} == ids
+
+
+def test_dense_index_handles_heavy_copies(spark):
+    # Made-up customer rows: one row copied 250,001 times (three chunks), a few others, a NULL country.
+    hot = spark.range(250_001).select(F.lit("c-hot").alias("customer_id"), F.lit("DE").alias("country"))
+    rest = spark.createDataFrame([("c-1", "FR"), ("c-2", None), ("c-1", "FR")], "customer_id string, country string")
+    dim = hot.unionByName(rest).repartition(7)
+    indexed = sampling.dense_index(dim, "idx")
+    stats = indexed.agg(F.count("*").alias("n"), F.countDistinct("idx").alias("d"), F.min("idx"), F.max("idx")).first()
+    assert tuple(stats) == (250_004, 250_004, 0, 250_003)
+    counts = {(r["customer_id"], r["country"]): r["count"] for r in indexed.groupBy("customer_id", "country").count().collect()}
+    assert counts == {("c-hot", "DE"): 250_001, ("c-1", "FR"): 2, ("c-2", None): 1}
+    again = sampling.dense_index(dim.repartition(3), "idx")
+    assert sorted(map(tuple, again.filter("customer_id != 'c-hot'").collect()), key=repr) == sorted(
+        map(tuple, indexed.filter("customer_id != 'c-hot'").collect()), key=repr
+    )
