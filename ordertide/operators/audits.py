@@ -96,13 +96,14 @@ def audit_required_fields(bronze: DataFrame) -> DataFrame:
 # ---- item bounds ----------------------------------------------------------
 
 def product_ranges(products_text: DataFrame) -> DataFrame:
-    """One row per product_id with the list of its (price_min, price_max) ranges.
+    """One row per product_id with the set of its distinct (price_min, price_max) ranges.
 
     Prices are read leniently: a bound that is not a number is NULL and its
-    range admits no price.
+    range admits no price. Copies of a product row add no range, so the set
+    is bounded by the product's distinct ranges, not its row count.
     """
     return products_text.groupBy("product_id").agg(
-        F.collect_list(
+        F.collect_set(
             F.struct(
                 parse_price(F.col("price_min")).alias("lo"), parse_price(F.col("price_max")).alias("hi")
             )
