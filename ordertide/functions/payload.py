@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordertide.schemas import CORRUPT_FIELD, ORDER_PAYLOAD_CHECKED
 
 # Spark's JSON reader accepts single quotes and the bare NaN token by default;
-# the options are spelled out because the payload contract depends on them.
+# the options are spelled out because the payload format depends on them.
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_FIELD,

@@ -144,7 +144,7 @@ def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.arrival_lag(_bronze(spark, data_dir))
 
 
-# ---- reference statements -------------------------------------------------
+# ---- plain-SQL restatements ----------------------------------------------
 #
 # The queries above restated in plain SQL (DuckDB dialect) over the tables
 # registered as views under their own names. They are independent
