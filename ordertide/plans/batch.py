@@ -144,6 +144,11 @@ def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.arrival_lag(_bronze(spark, data_dir))
 
 
+def latest_order_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's most recent bronze order by event time."""
+    return preview.latest_order_per_customer(_bronze(spark, data_dir))
+
+
 # ---- plain-SQL restatements ----------------------------------------------
 #
 # The queries above restated in plain SQL (DuckDB dialect) over the tables
@@ -378,3 +383,13 @@ SELECT p_date,
 FROM lags
 GROUP BY p_date
 """
+
+LATEST_ORDER_PER_CUSTOMER_SQL = """
+SELECT customer_id, order_id, ts, total_amount, country, ingested_at, topic, "partition", "offset"
+FROM bronze_orders
+WHERE customer_id IS NOT NULL
+QUALIFY row_number() OVER (
+  PARTITION BY customer_id
+  ORDER BY ts DESC NULLS LAST, ingested_at DESC, topic DESC, "partition" DESC, "offset" DESC
+) = 1
+"""

@@ -21,6 +21,7 @@ CASES = {
     "product_csv_scan": (batch.product_csv_scan, batch.PRODUCT_DIMENSION_SQL, False),
     "repeated_orders": (batch.repeated_orders, batch.REPEATED_ORDERS_SQL, False),
     "arrival_lag": (batch.arrival_lag, batch.ARRIVAL_LAG_SQL, False),
+    "latest_order_per_customer": (batch.latest_order_per_customer, batch.LATEST_ORDER_PER_CUSTOMER_SQL, False),
 }
 
 FOLDERS = ["sf0.001", "odd"]
