@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.operators import arrivals, audits, enrich, ingest, nest, preview
+from ordertide.operators import arrivals, audits, enrich, ingest, nest, preview, quarantine
 from ordertide.sources import bronze as bronze_source
 from ordertide.sources.dimensions import customer_csv_scan as _customers, product_csv_scan as _products
 from ordertide.sources.tables import read_table, spread_narrow, table_path
@@ -149,6 +149,16 @@ def latest_order_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview.latest_order_per_customer(_bronze(spark, data_dir))
 
 
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strict policy's quarantine of the topic backlog, counted per arrival date and reason.
+
+    The quarantine is derived from the messages as the strict ingest would
+    route them (without a processing clock, which the report does not use).
+    """
+    rejected = ingest.quarantined(_messages(spark, data_dir), ingest.STRICT, F.lit(None).cast("timestamp"))
+    return quarantine.quarantine_report(rejected)
+
+
 # ---- plain-SQL restatements ----------------------------------------------
 #
 # The queries above restated in plain SQL (DuckDB dialect) over the tables
