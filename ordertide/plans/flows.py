@@ -17,7 +17,7 @@ from ordertide.schemas import ENVELOPE, MESSAGES
 from ordertide.session import run_folder
 from ordertide.sources.bronze import read_sink_table, register_bronze
 from ordertide.sources.dimensions import customer_csv_scan, product_csv_scan
-from ordertide.sources.messages import MessageSource
+from ordertide.sources.messages import MessageSource, read_messages
 from ordertide.sources.tables import read_table, spread_narrow
 from ordertide.streaming.pipeline import IngestConfig, backfill, run_ingest
 from ordertide.streaming.publish import publish_to_log, to_messages
@@ -44,7 +44,20 @@ def ingest_folders(run: str, policy: str = ingest.LENIENT, **settings) -> Ingest
     )
 
 
+def log_spread(spark: SparkSession, source: MessageSource) -> int | None:
+    """Tasks to deal each micro-batch of a file log over, or None when the log is split enough.
+
+    A log stored as fewer splits than the cluster has task slots (one large
+    file, say) would parse each micro-batch on that few cores; a log of many
+    files already spreads and gets no extra shuffle.
+    """
+    slots = spark.sparkContext.defaultParallelism
+    return slots if read_messages(spark, source).rdd.getNumPartitions() < slots else None
+
+
 def _drain(spark: SparkSession, source: MessageSource, job: str, policy: str = ingest.LENIENT, **settings) -> IngestConfig:
+    if source.kind == "files":
+        settings.setdefault("spread_to", log_spread(spark, source))
     config = ingest_folders(run_folder(spark, job), policy, trigger={"availableNow": True}, **settings)
     run_ingest(spark, source, config)
     return config
