@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.sources.tables import read_table
@@ -29,6 +29,11 @@ def texts(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *more)
 
 
+def fold_of(doc_id: Column, folds: int) -> Column:
+    """The fold of a document: the crc32 of its id as text, modulo ``folds``."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % folds
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that ``column`` holds about ``limit`` bytes at most, or one row.
 
@@ -50,15 +55,15 @@ def split_words(text: str) -> list[str]:
 
 
 class WordHashes(dict):
-    """64-bit hash of each word, computed once and kept while the table is small."""
+    """64-bit hash of each word (text or its UTF-8 bytes), computed once and kept while the table is small."""
 
     LIMIT = 500_000
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, word: str | bytes) -> int:
         if len(self) >= self.LIMIT:
             self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
+        self[word] = value = xxhash.xxh64_intdigest(word)
         return value
 
-    def of(self, words: list[str]) -> np.ndarray:
+    def of(self, words: list[str] | list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))

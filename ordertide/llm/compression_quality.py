@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm.blocks import documents
+from ordertide.llm.blocks import documents, fold_of
 from ordertide.sources.tables import read_table
 
 STRETCH = 1000  # bytes compressed at a time
@@ -122,11 +122,6 @@ def quality_score(spark: SparkSession, model: Model | None, text: str = "text")
     return score(text)
 
 
-def fold_of(doc_id: Column, folds: int) -> Column:
-    """The fold of a document: the crc32 of its id as text, modulo ``folds``."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % folds
-
-
 def document_quality(spark: SparkSession, data_dir: str, good_from: float = 0.7) -> DataFrame:
     """Score every document; fold 2 of 4 is held out from the labels."""
     docs, held_out = documents(spark, data_dir), fold_of(F.col("doc_id"), 4) == 2
