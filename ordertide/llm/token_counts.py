@@ -10,73 +10,16 @@ from __future__ import annotations
 
 import os
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.llm.blocks import documents, slices, texts
-from ordertide.llm.tokenizing import WordwiseEncoder
+from ordertide.llm.tokenizing import block_tokenizer
 
 COUNTS = "doc_id long, n_bytes long, n_tokens long, over_limit boolean"
 
 
-class PieceCounter:
-    """Counts tokens of blocks of texts through the distinct pre-tokens of each block."""
-
-    def __init__(self, tokenizer: str):
-        if tokenizer.endswith(".model"):
-            import sentencepiece
-
-            model = sentencepiece.SentencePieceProcessor(model_file=tokenizer)
-            self.pieces = lambda some: np.array([len(x) for x in model.encode(some, num_threads=1)], np.int64)
-            self.gap = None  # its pieces may span words, so only whole texts are counted
-        else:
-            encoder = WordwiseEncoder(tokenizer)
-            self.pieces = lambda some: np.array([len(x) for x in encoder.encode_whole(some)], np.int64) // 4
-            self.gap = encoder.gap
-        self.known: dict[str, int] = {}
-        self.limit = 1_000_000
-
-    def count(self, column: pa.Array) -> np.ndarray:
-        """Tokens of each text of an Arrow string array without nulls."""
-        if self.gap is None:
-            return self.pieces(column.to_pylist())
-        words = pc.split_pattern(column, " ")
-        ends = words.offsets.to_numpy()
-        starts, ends = ends[:-1] - ends[0], ends[1:] - ends[0]
-        coded = words.flatten().dictionary_encode()
-        code = coded.indices.to_numpy()
-        distinct = coded.dictionary.to_pylist()
-        if self.gap == "dropped":
-            return np.add.reduceat(self._look_up(distinct)[code], starts)
-        # A space belongs to the word after it; the first word of a text has none.
-        per_word = self._look_up([" " + w for w in distinct])[code]
-        first, back = np.unique(code[starts], return_inverse=True)
-        per_word[starts] = self._look_up([distinct[k] for k in first])[back]
-        total = np.add.reduceat(per_word, starts)
-        # Longer gaps can't be cut at every space: those texts are one pre-token each.
-        odd = np.array([not w or w[0].isspace() for w in distinct])[code]
-        odd[starts] = False
-        whole = np.flatnonzero(np.logical_or.reduceat(odd, starts))
-        if len(whole):
-            total[whole] = self.pieces(column.take(pa.array(whole)).to_pylist())
-        return total
-
-    def _look_up(self, words: list[str]) -> np.ndarray:
-        if len(self.known) > self.limit:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        for k in range(0, len(new), 50_000):
-            some = new[k : k + 50_000]
-            self.known.update(zip(some, self.pieces(some).tolist()))
-        found = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        for w in new:
-            if len(w) > 200:  # long strings seldom come back
-                self.known.pop(w, None)
-        return found
-
-
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512) -> DataFrame:
     """doc_id, n_bytes (UTF-8), n_tokens and over_limit (more than ``limit`` tokens) of each document.
 
@@ -86,10 +29,10 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512) -> DataFrame
     """
 
     def count(batches):
-        counter = PieceCounter(tokenizer)
+        counter = block_tokenizer(tokenizer)
         for batch in slices(batches):
             text = batch.column("text")
-            n = counter.count(text)
+            n = counter.counts(text)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pc.binary_length(text).cast(pa.int64()), pa.array(n), pa.array(n > limit)],
                 ["doc_id", "n_bytes", "n_tokens", "over_limit"],

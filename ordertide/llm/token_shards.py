@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordertide.llm.blocks import documents, slices
-from ordertide.llm.tokenizing import WordwiseEncoder
+from ordertide.llm.tokenizing import block_tokenizer
 from ordertide.session import run_folder
 
 MAGIC = b"IDSHARD1"
@@ -107,7 +107,7 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
 
 
 class _Shard:
-    """One shard being written: ids go to a side file first, as the index precedes them."""
+    """One shard being written; its ids are held back, as the index precedes them."""
 
     def __init__(self, folder: str, name: str | None, width: int):
         self.folder, self.bin, self.width = folder, name, width
@@ -115,10 +115,14 @@ class _Shard:
         self.ends: list[int] = []
         self.ids: list[bytes] = []
 
-    def add(self, doc_id: int, ids: bytes) -> None:
-        self.docs.append(doc_id)
-        self.ends.append((self.ends[-1] if self.ends else 0) + len(ids) // 4)
-        self.ids.append(ids if self.width == 4 else np.frombuffer(ids, "<u4").astype("<u2").tobytes())
+    @property
+    def tokens(self) -> int:
+        return self.ends[-1] if self.ends else 0
+
+    def add(self, docs: list[int], sizes: np.ndarray, ids: np.ndarray) -> None:
+        self.ends += (self.tokens + np.cumsum(sizes)).tolist()
+        self.docs += docs
+        self.ids.append(ids.astype(f"<u{self.width}").tobytes())
 
     def close(self) -> dict:
         store, folder = file_system(self.folder)
@@ -129,7 +133,7 @@ class _Shard:
             out.write(_HEAD.pack(MAGIC, self.width, len(parts[0]), len(parts[1])))
             for part in (*parts, *self.ids):
                 out.write(part)
-        return {"bin": self.bin, "first_doc": self.docs[0], "n_docs": len(self.docs), "n_tokens": self.ends[-1], "path": f"{self.folder}/{name}"}
+        return {"bin": self.bin, "first_doc": self.docs[0], "n_docs": len(self.docs), "n_tokens": self.tokens, "path": f"{self.folder}/{name}"}
 
 
 def read_shard(path: str, block: int = 4 << 20) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -162,17 +166,20 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int, shar
     """
 
     def write(batches):
-        encoder = WordwiseEncoder(tokenizer)
-        end, width = np.array([end_id], "<u4").tobytes(), 2 if max(encoder.vocabulary, end_id + 1) <= 1 << 16 else 4
+        encoder = block_tokenizer(tokenizer)
+        width = 2 if max(encoder.vocabulary, end_id + 1) <= 1 << 16 else 4
         shard, done = None, []
         for batch in slices(batches):
-            ids = encoder.encode(batch.column("text").to_pylist())
-            for doc_id, name, x in zip(batch.column("doc_id").to_pylist(), batch.column("bin").to_pylist(), ids):
-                if shard and (shard.bin != name or shard.ends[-1] >= shard_tokens):
+            ids, sizes = encoder.ids(batch.column("text"), end_id)
+            ends = np.r_[0, np.cumsum(sizes)]
+            docs, bins = batch.column("doc_id").to_pylist(), batch.column("bin").to_pylist()
+            runs = [0, *(k for k in range(1, len(bins)) if bins[k] != bins[k - 1]), len(bins)]
+            for a, b in zip(runs, runs[1:]):
+                if shard and (shard.bin != bins[a] or shard.tokens >= shard_tokens):
                     done.append(shard.close())
                     shard = None
-                shard = shard or _Shard(folder, name, width)
-                shard.add(doc_id, x + end)
+                shard = shard or _Shard(folder, bins[a], width)
+                shard.add(docs[a:b], sizes[a:b], ids[ends[a] : ends[b]])
         if shard:
             done.append(shard.close())
         if done:
