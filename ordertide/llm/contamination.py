@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 import ahocorasick
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.llm.blocks import documents, slices, texts
@@ -126,6 +126,18 @@ def item_blocks(items: DataFrame, block_bytes: int = ITEM_BYTES) -> Iterator[lis
         yield [tuple(r) for r in items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == k).collect()]
 
 
+def _holds_no_item(finder: Callable[[], ItemFinder]) -> Callable[[str], Column]:
+    """A function of the text column: true where ``finder`` finds nothing."""
+
+    @F.pandas_udf("boolean")
+    def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        find = finder().find
+        for text in batches:
+            yield pd.Series([not (t and find(t)) for t in text], dtype=bool)
+
+    return clean
+
+
 def _finder(spark: SparkSession, block: list[tuple[int, str]], error_rate: float, least_chars: int) -> Callable[[], ItemFinder]:
     shared = spark.sparkContext.broadcast(block)
     return lambda: ItemFinder(shared.value, error_rate, least_chars)
@@ -162,15 +174,7 @@ def find_items(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, leas
 def without_items(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, least_chars: int = 25) -> DataFrame:
     """The documents that hold none of the items, with all their columns."""
     for block in item_blocks(items):
-        finder = _finder(docs.sparkSession, block, error_rate, least_chars)
-
-        @F.pandas_udf("boolean")
-        def clean(batches: Iterator[pd.Series], finder=finder) -> Iterator[pd.Series]:
-            find = finder().find
-            for text in batches:
-                yield pd.Series([not (t and find(t)) for t in text], dtype=bool)
-
-        docs = docs.filter(clean("text"))
+        docs = docs.filter(_holds_no_item(_finder(docs.sparkSession, block, error_rate, least_chars))("text"))
     return docs
 
 
