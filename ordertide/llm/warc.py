@@ -109,7 +109,7 @@ def train_dictionary(samples: list[bytes], size: int = 32 << 10) -> zstandard.Zs
 def read_archive(path: str) -> Iterator[dict]:
     """The records of one archive, frame by frame."""
     store, inner = file_system(path)
-    with store.open_input_stream(inner) as f:
+    with store.open_input_stream(inner, compression=None) as f:
         data, dictionary = f.read(struct.calcsize(_FRAME)), None
         if len(data) == struct.calcsize(_FRAME):
             magic, length = struct.unpack(_FRAME, data)
@@ -161,7 +161,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
                 store, inner = file_system(f"{folder}/archives")
                 store.create_dir(inner, recursive=True)
                 name = f"{uuid.uuid4().hex}.warc.zst"
-                out = store.open_output_stream(f"{inner}/{name}")
+                out = store.open_output_stream(f"{inner}/{name}", compression=None)  # the records are compressed already
                 dictionary = train_dictionary(records)
                 if dictionary:
                     body = dictionary.as_bytes()
