@@ -57,7 +57,7 @@ def split_words(text: str) -> list[str]:
 class WordHashes(dict):
     """64-bit hash of each word (text or its UTF-8 bytes), computed once and kept while the table is small."""
 
-    LIMIT = 500_000
+    LIMIT = 250_000
 
     def __missing__(self, word: str | bytes) -> int:
         if len(self) >= self.LIMIT:

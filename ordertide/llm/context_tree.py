@@ -42,26 +42,31 @@ class ContextTree:
     ``grams`` has, for each depth from 0 up, sorted gram keys and their
     counts. A depth may leave out rare grams to stay small: what is missing
     counts towards its parent only.
+
+    A node of choice k stands for all grams that agree up to that bit. Its
+    probability lies at the first of them, so that one array of keys serves
+    all choices.
     """
 
-    SLOTS = 22  # bits of the table of whole-byte probabilities
+    SLOTS = 22  # bits of the table that finds a gram by its hash
 
     def __init__(self, grams: list[tuple[np.ndarray, np.ndarray]]):
         self.depth = len(grams) - 1
-        self.keys: list[list[np.ndarray]] = [[] for _ in grams]  # by depth and choice
-        self.ones: list[list[np.ndarray]] = [[] for _ in grams]  # the mixed probability of a 1
+        self.keys = [keys for keys, _ in grams]
+        self.ones = [np.zeros((GRAM_BITS, len(keys)), np.float32) for keys in self.keys]  # the mixed probability of a 1
         for k in range(GRAM_BITS):
             self._add_choice(grams, k)
         self._fill_table(*grams[-1])
 
     def _add_choice(self, grams: list[tuple[np.ndarray, np.ndarray]], k: int) -> None:
-        nodes = []
+        nodes, places = [], []
         for keys, counts in grams:
             node = keys >> (GRAM_BITS - k)
             starts = np.flatnonzero(np.r_[True, node[1:] != node[:-1]]) if len(node) else np.empty(0, np.int64)
             ones = counts * (keys >> (GRAM_BITS - 1 - k) & 1)
             add = lambda x: np.add.reduceat(x, starts).astype(float) if len(starts) else np.empty(0)
             nodes.append((node[starts], add(ones), add(counts)))
+            places.append(starts)
         parents = [None, *(self._parents(nodes[d - 1][0], nodes[d][0], d, k) for d in range(1, len(nodes)))]
 
         # From the deepest contexts up: how well each node codes its choices by itself, and with those below it.
@@ -82,15 +87,14 @@ class ContextTree:
 
         # From the root down: what shallower nodes have added, and the weight that is left.
         added = left = None
-        for d, (keys, one, n) in enumerate(nodes):
+        for d, (_, one, n) in enumerate(nodes):
             if d:
                 up = parents[d]
                 added, left = (np.where(up >= 0, x[up], y) for x, y in ((added, 0.0), (left, 1.0)))
             else:
                 added, left = np.zeros(len(n)), np.ones(len(n))
             guess = (one + 0.5) / (n + 1)
-            self.keys[d].append(keys)
-            self.ones[d].append((added + left * guess).astype(np.float32))
+            self.ones[d][k, places[d]] = added + left * guess
             added, left = added + left * weight[d] * guess, left * (1 - weight[d])
 
     @staticmethod
@@ -103,14 +107,13 @@ class ContextTree:
         return np.where(above[at] == short, at, -1)
 
     def _fill_table(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Whole-byte probabilities of the most frequent grams, one a slot; the others are worked out when met."""
+        """Whole-byte probabilities of the deepest grams, the most frequent of each slot at hand; others are worked out when met."""
         order = np.argsort(counts, kind="stable")
-        slot = self._slot(keys[order])
-        self.table_keys = np.full(1 << self.SLOTS, -1, np.int64)
-        self.table_keys[slot] = keys[order]  # later ones, more frequent, stay
-        kept = np.flatnonzero(self.table_keys >= 0)
-        self.table = np.zeros(1 << self.SLOTS, np.float32)
-        self.table[kept] = self._work_out(self.table_keys[kept])
+        self.table = np.full(1 << self.SLOTS, -1, np.int32)
+        self.table[self._slot(keys[order])] = order  # later ones, more frequent, stay
+        self.whole = np.zeros(len(keys), np.float32)
+        kept = self.table[self.table >= 0]
+        self.whole[kept] = self._work_out(keys[kept])
 
     def _slot(self, keys: np.ndarray) -> np.ndarray:
         return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.SLOTS)).view(np.int64)
@@ -120,13 +123,13 @@ class ContextTree:
         for k in range(GRAM_BITS):
             one, todo = np.full(len(keys), 0.5), np.arange(len(keys))
             for d in range(self.depth, -1, -1):
-                nodes = self.keys[d][k]
-                if not len(todo) or not len(nodes):
+                grams, rest = self.keys[d], GRAM_BITS - k
+                if not len(todo) or not len(grams):
                     continue
-                want = (keys[todo] & ((1 << GRAM_BITS * (d + 1)) - 1)) >> (GRAM_BITS - k)
-                at = np.minimum(np.searchsorted(nodes, want), len(nodes) - 1)
-                hit = nodes[at] == want
-                one[todo[hit]] = self.ones[d][k][at[hit]]
+                node = (keys[todo] & ((1 << GRAM_BITS * (d + 1)) - 1)) >> rest
+                at = np.minimum(np.searchsorted(grams, node << rest), len(grams) - 1)
+                hit = grams[at] >> rest == node
+                one[todo[hit]] = self.ones[d][k, at[hit]]
                 todo = todo[~hit]
             bit = keys >> (GRAM_BITS - 1 - k) & 1
             total += np.log10(np.where(bit, one, 1 - one))
@@ -134,9 +137,11 @@ class ContextTree:
 
     def log10(self, keys: np.ndarray) -> np.ndarray:
         """log10 of the probability of each gram's last byte after the others."""
-        slot = self._slot(keys)
-        found = self.table[slot]
-        missed = np.flatnonzero(self.table_keys[slot] != keys)
+        if not len(self.whole):
+            return self._work_out(keys)
+        at = self.table[self._slot(keys)]
+        found = self.whole[at]
+        missed = np.flatnonzero((at < 0) | (self.keys[-1][at] != keys))
         if len(missed):
             rare, back = np.unique(keys[missed], return_inverse=True)
             found[missed] = self._work_out(rare)[back]

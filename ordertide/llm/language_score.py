@@ -34,7 +34,7 @@ _WORD, _GRAM = 0, 1
 class Tally:
     """Adds up counts of 64-bit keys in bounded memory."""
 
-    LIMIT = 4_000_000
+    LIMIT = 2_000_000
 
     def __init__(self, kind: int):
         self.kind, self.parts, self.rows = kind, [], 0
@@ -48,9 +48,12 @@ class Tally:
                 yield from self.flush()
 
     def _merge(self) -> None:
-        keys, back = np.unique(np.concatenate([k for k, _ in self.parts]), return_inverse=True)
-        counts = np.bincount(back, np.concatenate([n for _, n in self.parts])).astype(np.int64)
-        self.parts, self.rows = [(keys, counts)], len(keys)
+        keys, counts = (np.concatenate(x) for x in zip(*self.parts))
+        self.parts = []
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+        starts = np.flatnonzero(np.r_[len(keys) > 0, keys[1:] != keys[:-1]])
+        self.parts, self.rows = [(keys[starts], np.add.reduceat(counts, starts) if len(starts) else counts)], len(starts)
 
     def flush(self) -> Iterator[pa.RecordBatch]:
         if self.parts:
@@ -76,7 +79,7 @@ def corpus_counts(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
 
     def count(batches):
         hashes, words, grams = WordHashes(), Tally(_WORD), Tally(_GRAM)
-        for batch in slices(batches, limit=4 << 20):
+        for batch in slices(batches, limit=1 << 20):
             some = [t.encode().lower() for t in batch.column("text").to_pylist()]
             yield from words.add(hashes.of([w for t in some for w in (*t.split(), END)]).view(np.int64))
             keys, starts, ends = _joined(some, depth)
@@ -134,7 +137,7 @@ def score_texts(docs: DataFrame, tree: ContextTree, words: Words) -> DataFrame:
     def score(batches):
         model, known = shared.value
         logs, hashes = np.log10(known.counts + 0.1), WordHashes()
-        for batch in slices(batches, limit=4 << 20):
+        for batch in slices(batches, limit=1 << 20):
             some = [t.encode().lower() for t in batch.column("text").to_pylist()]
             keys, starts, ends = _joined(some, model.depth)
             along = np.r_[0, np.cumsum(model.log10(keys), dtype=float)]

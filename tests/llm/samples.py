@@ -6,7 +6,7 @@ import random
 # Made up: nulls, blanks, long and repeated texts, odd gaps, special tokens inside a text.
 ODD_TEXTS = [
     None, "", " ", "\n \n\n", "a", "one two", "  two  gaps\tand a tab \r\nend ", "café 世界 \U0001f642 <|endoftext|> </s> $5 #1",
-    "x" * 30_000, "line again\nline again\n\nline again", " no-break space", "the same words " * 2_000, "a copy of this", "a copy of this",
+    "x" * 30_000, "line again\nline again\n\nline again", "\u00a0no-break space\u00a0", "the same words " * 2_000, "a copy of this", "a copy of this",
 ]
 
 
