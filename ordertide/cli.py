@@ -22,7 +22,7 @@ from ordertide.operators import audits, events, ingest, preview, sampling
 from ordertide.schemas import DEFAULT_TOPIC
 from ordertide.session import configure
 from ordertide.sources.bronze import read_sink_table, register_bronze
-from ordertide.sources.dimensions import read_customers_csv, read_products_csv
+from ordertide.sources.dimensions import read_csv_text, read_customers_csv, read_products_csv
 from ordertide.sources.messages import MessageSource, read_messages
 from ordertide.sources.tables import read_table, spread_narrow
 from ordertide.streaming.pipeline import IngestConfig, backfill, start_ingest
@@ -71,7 +71,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--starting", default="earliest", help="earliest, latest or JSON {partition: offset}")
     p.add_argument("--max-per-batch", type=int, help="most Kafka messages per micro-batch")
     p.add_argument("--max-files-per-batch", type=int, help="most log files per micro-batch")
-    p.add_argument("--writers-per-date", type=int, default=1)
+    p.add_argument("--writers-per-date", type=int, help="gather each date on so many writers (default: every task writes)")
     p.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
     p.add_argument("--trigger-seconds", type=int, default=20)
     p.add_argument("--available-now", action="store_true", help="drain what is there, then stop")
@@ -147,11 +147,13 @@ def run(args, spark: SparkSession) -> None:
     elif args.job == "audit":
         report = audits.audit_counts(
             read_sink_table(spark, args.bronze),
-            spark.read.option("header", "true").csv(args.products),
+            read_csv_text(spark, args.products),
             read_customers_csv(spark, args.customers),
             by=["p_date"],
         )
-        report.orderBy("p_date", "rule").show(1000, truncate=False)
+        print(*report.columns, sep="\t")
+        for row in report.orderBy("p_date", "rule").toLocalIterator():
+            print(*row, sep="\t")
 
 
 def main(argv: list[str] | None = None) -> None:

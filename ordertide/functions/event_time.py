@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 # ISO-8601 forms producers send: a year, year-month or date, optionally a
 # time (T or space, HH:mm[:ss[.ffffff]]) with an optional Z or +-HH:mm zone.
+# \z is the very end of the text; $ would let a last line separator through.
 _ISO_PATTERN = (
     r"^\s*(\d{4})(?:-(\d{2})(?:-(\d{2})"
-    r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?(Z|[+-]\d{2}:\d{2})?)?)?)?\s*$"
+    r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?(Z|[+-]\d{2}:\d{2})?)?)?)?\s*\z"
 )
 
 
@@ -21,24 +22,24 @@ def _instant_from_groups(parts: Column) -> Column:
     def part(i: int) -> Column:
         return F.when(parts[i] != "", parts[i])
 
-    year = part(0).cast("int")
-    month = F.coalesce(part(1).cast("int"), F.lit(1))
-    day = F.coalesce(part(2).cast("int"), F.lit(1))
-    hour = F.coalesce(part(3).cast("int"), F.lit(0))
-    minute = F.coalesce(part(4).cast("int"), F.lit(0))
+    year = part(0).try_cast("int")
+    month = F.coalesce(part(1).try_cast("int"), F.lit(1))
+    day = F.coalesce(part(2).try_cast("int"), F.lit(1))
+    hour = F.coalesce(part(3).try_cast("int"), F.lit(0))
+    minute = F.coalesce(part(4).try_cast("int"), F.lit(0))
     whole_sec = F.coalesce(part(5), F.lit("00"))
     fraction = F.coalesce(part(6), F.lit("0"))
-    seconds = F.concat(whole_sec, F.lit("."), fraction).cast("decimal(8,6)")
+    seconds = F.concat(whole_sec, F.lit("."), fraction).try_cast("decimal(8,6)")
     zone = part(7)
-    zone_hours = F.substring(zone, 2, 2).cast("int")
-    zone_mins = F.substring(zone, 5, 2).cast("int")
+    zone_hours = F.substring(zone, 2, 2).try_cast("int")
+    zone_mins = F.substring(zone, 5, 2).try_cast("int")
     is_utc = zone.isNull() | (zone == "Z")
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     zone_minutes = F.when(is_utc, F.lit(0)).otherwise(sign * (zone_hours * 60 + zone_mins))
     fields_ok = (
         (hour <= 23)
         & (minute <= 59)
-        & (whole_sec.cast("int") <= 59)
+        & (whole_sec.try_cast("int") <= 59)
         & (is_utc | ((zone_hours <= 23) & (zone_mins <= 59)))
     )
     local = F.try_make_timestamp(year, month, day, hour, minute, seconds, F.lit("UTC"))
@@ -68,6 +69,12 @@ def utc_date(ts: Column) -> Column:
 
 
 def format_event_time(ts: Column) -> Column:
-    """Render an instant cut to whole seconds as yyyy-MM-ddTHH:mm:ss+00:00 in UTC."""
-    utc_wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return F.concat(F.date_format(utc_wall, "yyyy-MM-dd'T'HH:mm:ss"), F.lit("+00:00"))
+    """Render an instant cut to whole seconds as yyyy-MM-ddTHH:mm:ss+00:00 in UTC.
+
+    The UTC wall time is counted up from 1970 without a time zone, so an hour
+    that the session's zone has twice or not at all comes out right.
+    """
+    zero = F.lit(0)
+    since = F.make_dt_interval(zero, zero, zero, F.unix_seconds(ts).cast("decimal(18,6)"))
+    utc_wall = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since
+    return F.concat(F.translate(utc_wall.cast("string"), " ", "T"), F.lit("+00:00"))

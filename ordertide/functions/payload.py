@@ -15,15 +15,26 @@ _JSON_OPTIONS = {
 }
 
 
+# A quoted NaN or Infinity as the value of a number field, which the JSON reader would take for the number.
+_QUOTED_SPECIAL = r"""(["'](?:total_amount|unit_price)["']\s*:\s*)(["'])[+-]?(?:NaN|INF|Infinity)\2"""
+
+
+def _special_text_is_text(text: Column) -> Column:
+    """Payload text in which a quoted "NaN" or "Infinity" can't pass for a number."""
+    special = text.contains("NaN") | text.contains("INF") | text.contains("Infinity")
+    return F.when(special, F.regexp_replace(text, _QUOTED_SPECIAL, '$1"text"')).otherwise(text)
+
+
 def parse_order_json(text: Column) -> Column:
     """Parse payload text into the order struct plus a corrupt-record field.
 
     NULL or blank text gives a NULL struct. Text that is not one JSON object
     gives a struct of NULL fields. A field whose value does not fit its type
     is NULL while the others are kept (partial results), and the corrupt
-    field then holds the whole text, which is how type errors are detected.
+    field is then set, which is how type errors are detected. The bare token
+    NaN is a number; quoted text never is.
     """
-    return F.from_json(text, ORDER_PAYLOAD_CHECKED, _JSON_OPTIONS)
+    return F.from_json(_special_text_is_text(text), ORDER_PAYLOAD_CHECKED, _JSON_OPTIONS)
 
 
 def malformed_flag(parsed: Column) -> Column:

@@ -14,5 +14,9 @@ def decode_utf8(col: Column) -> Column:
 
 
 def is_blank(text: Column) -> Column:
-    """True when the text is NULL, empty or only space, tab, CR and LF."""
-    return text.isNull() | text.rlike(r"^[ \t\r\n]*$")
+    """True when the text is NULL, empty or only space, tab, CR and LF.
+
+    The pattern ends with ``\\z``: ``$`` would also match before a last line
+    separator such as U+2028.
+    """
+    return text.isNull() | text.rlike(r"^[ \t\r\n]*\z")

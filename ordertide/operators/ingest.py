@@ -200,6 +200,3 @@ def route_counts(envelopes: DataFrame) -> DataFrame:
     return lenient.select(F.lit(LENIENT).alias("policy"), "reject_reason", "messages").unionByName(
         strict.select(F.lit(STRICT).alias("policy"), "reject_reason", "messages")
     ).select("policy", "reject_reason", F.col("messages").cast("bigint"))
-
-
-BRONZE_COLUMNS = [f.name for f in BRONZE.fields]

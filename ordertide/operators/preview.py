@@ -43,9 +43,9 @@ def latest_order_per_customer(bronze: DataFrame) -> DataFrame:
     One row per non-null customer_id: the order with the latest ts (rows
     without a readable ts rank below all others), ties broken by the latest
     ingested_at, then the highest message position. ``max_by`` is partially
-    aggregated before its shuffle, so each task sends one candidate per
-    customer and a customer with a third of all orders costs no more than
-    any other; no window sorts a customer's orders.
+    aggregated before its shuffle: each task sorts its own rows by customer
+    and sends one candidate for each, so no task gets all the orders of a
+    customer with a third of them.
     """
     rank = F.struct(
         F.col("ts").isNotNull().alias("has_ts"), "ts", "ingested_at", "topic", "partition", "offset"

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.money import TOTAL
 
+# Tasks that number a dimension's rows: so many at least, and more for a larger one.
 INDEX_BUCKETS = 64
+ROWS_PER_BUCKET = 1_000_000
 # Index rows generated from one chunk of a repeated dimension row.
 INDEX_CHUNK = 100_000
 # Orders generated per task; a larger sample gets more tasks, not bigger ones.
@@ -94,6 +96,7 @@ def sample_order_table(
     n: int,
     seed: int,
     ts: Column | None = None,
+    n_customers: int | None = None,
 ) -> DataFrame:
     """``n`` random orders drawn like the original producer, reproducibly for ``seed``.
 
@@ -101,16 +104,18 @@ def sample_order_table(
     likely); each line takes a uniformly drawn product row, a quantity of
     1-3 and a uniform whole number of cents between the row's bounds. The
     total is the exact sum of qty times price. ``ts`` is the order time
-    (default: the query's current time).
+    (default: the query's current time). ``n_customers`` is the number of
+    customer rows, where the caller has counted them already.
     """
     if n < 0:
         raise ValueError("n must be non-negative")
-    n_customers = customers.count()
+    n_customers = customers.count() if n_customers is None else n_customers
     n_products = products.count()
     if n > 0 and (n_customers == 0 or n_products == 0):
         raise ValueError("sampling needs non-empty customer and product dimensions")
-    cust = dense_index(customers.select("customer_id", "country"), "_cust_idx")
-    prod = dense_index(products.select("product_id", "category", "price_min", "price_max"), "_prod_idx")
+    buckets = lambda rows: max(INDEX_BUCKETS, -(-rows // ROWS_PER_BUCKET))
+    cust = dense_index(customers.select("customer_id", "country"), "_cust_idx", buckets(n_customers))
+    prod = dense_index(products.select("product_id", "category", "price_min", "price_max"), "_prod_idx", buckets(n_products))
 
     row = F.col("_row")
     tasks = max(spark.sparkContext.defaultParallelism, -(-n // ORDERS_PER_TASK))

@@ -16,11 +16,13 @@ from ordertide.operators import events, ingest, preview, sampling
 from ordertide.schemas import ENVELOPE, MESSAGES
 from ordertide.session import run_folder
 from ordertide.sources.bronze import read_sink_table, register_bronze
-from ordertide.sources.dimensions import customer_csv_scan, product_csv_scan
+from ordertide.sources.dimensions import customers_from_text, product_csv_scan
 from ordertide.sources.messages import MessageSource, read_messages
 from ordertide.sources.tables import read_table, spread_narrow
+from ordertide.streaming.compaction import compact
 from ordertide.streaming.pipeline import IngestConfig, backfill, run_ingest
 from ordertide.streaming.publish import publish_to_log, to_messages
+from ordertide.streaming.sinks import ROWS_PER_FILE
 
 # Order time of the registered sampling jobs, so reruns give the same rows.
 SAMPLE_TIME = datetime(2026, 6, 30, tzinfo=timezone.utc)
@@ -30,8 +32,12 @@ SAMPLE_ORDERS_PER_CUSTOMER = 25
 
 
 def message_table_source(data_dir: str) -> MessageSource:
-    """The folder's order_messages table as a file-backed message log."""
-    return MessageSource.files(data_dir, glob="order_messages.parquet")
+    """The folder's order_messages table, one file or a folder of them, as a message log.
+
+    A stream takes a folder or a pattern but no single file; the brackets make
+    the path a pattern, which fits both.
+    """
+    return MessageSource.files(f"{data_dir.rstrip('/')}/order_messages.parque[t]")
 
 
 def ingest_folders(run: str, policy: str = ingest.LENIENT, **settings) -> IngestConfig:
@@ -55,38 +61,48 @@ def log_spread(spark: SparkSession, source: MessageSource) -> int | None:
     return slots if read_messages(spark, source).rdd.getNumPartitions() < slots else None
 
 
-def _drain(spark: SparkSession, source: MessageSource, job: str, policy: str = ingest.LENIENT, **settings) -> IngestConfig:
-    if source.kind == "files":
-        settings.setdefault("spread_to", log_spread(spark, source))
-    config = ingest_folders(run_folder(spark, job), policy, trigger={"availableNow": True}, **settings)
+def _drain(spark: SparkSession, data_dir: str, folder: str, policy: str = ingest.LENIENT, **settings) -> IngestConfig:
+    source = message_table_source(data_dir)
+    settings.setdefault("spread_to", log_spread(spark, source))
+    config = ingest_folders(folder, policy, trigger={"availableNow": True}, **settings)
     run_ingest(spark, source, config)
     return config
 
 
-def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic backlog into bronze (lenient policy) and return the bronze table."""
-    config = _drain(spark, message_table_source(data_dir), "bronze_ingest")
+def bronze_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Stream the topic backlog into bronze (lenient policy) and return the bronze table.
+
+    Tables and checkpoints go to ``folder``, by default a new one. A further
+    run on the same folder goes on where the last one stopped. This holds for
+    the other stream jobs below as well.
+    """
+    config = _drain(spark, data_dir, folder or run_folder(spark, "bronze_ingest"))
     return read_sink_table(spark, config.bronze_path, ingest.BRONZE)
 
 
-def quarantine_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the topic backlog and return the quarantine of empty payloads."""
-    config = _drain(spark, message_table_source(data_dir), "quarantine_ingest")
+    config = _drain(spark, data_dir, folder or run_folder(spark, "quarantine_ingest"))
     return read_sink_table(spark, config.quarantine_path, ingest.QUARANTINE)
 
 
-def strict_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def strict_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the backlog under the strict policy and return the bronze table."""
-    config = _drain(spark, message_table_source(data_dir), "strict_ingest", ingest.STRICT)
+    config = _drain(spark, data_dir, folder or run_folder(spark, "strict_ingest"), ingest.STRICT)
     return read_sink_table(spark, config.bronze_path, ingest.BRONZE)
 
 
-def strict_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def strict_quarantine(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the backlog under the strict policy and return its quarantine with reasons."""
-    config = _drain(spark, message_table_source(data_dir), "strict_quarantine", ingest.STRICT)
+    config = _drain(spark, data_dir, folder or run_folder(spark, "strict_quarantine"), ingest.STRICT)
     return read_sink_table(spark, config.quarantine_path, ingest.STRICT_QUARANTINE)
 
 
+def bronze_compaction(spark: SparkSession, data_dir: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Rewrite the bronze table's small files into few large ones in a new folder and return it with its file names."""
+    return compact(read_table(spark, data_dir, "bronze_orders"), run_folder(spark, "bronze_compaction"), rows_per_file)
+
+
 def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the whole backlog in one batch into its own folders and return bronze."""
     run = run_folder(spark, "bronze_backfill")
@@ -97,7 +113,7 @@ def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_file_layout(spark: SparkSession, data_dir: str, writers_per_date: int = 1) -> DataFrame:
     """Stream the backlog into an empty folder and describe each data file: its date and row count."""
-    config = _drain(spark, message_table_source(data_dir), "bronze_file_layout", writers_per_date=writers_per_date)
+    config = _drain(spark, data_dir, run_folder(spark, "bronze_file_layout"), writers_per_date=writers_per_date)
     files = read_sink_table(spark, config.bronze_path, ingest.BRONZE).select(
         "p_date", F.col("_metadata.file_path").alias("file")
     )
@@ -144,10 +160,11 @@ def export_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    customers = customer_csv_scan(spark, data_dir)
+    customers = customers_from_text(read_table(spark, data_dir, "dim_customers"), validate=False)
     products = product_csv_scan(spark, data_dir)
-    n = SAMPLE_ORDERS_PER_CUSTOMER * customers.count()
-    return sampling.sample_order_table(spark, customers, products, n, SAMPLE_SEED, F.lit(SAMPLE_TIME))
+    n_customers = customers.count()
+    n = SAMPLE_ORDERS_PER_CUSTOMER * n_customers
+    return sampling.sample_order_table(spark, customers, products, n, SAMPLE_SEED, F.lit(SAMPLE_TIME), n_customers)
 
 
 def sample_order_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,11 +16,11 @@ CUSTOMER_COLUMNS = ["customer_id", "country"]
 
 # A decimal number with optional sign, fraction and exponent; NaN and
 # Infinity are not prices.
-_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _strip(text: Column) -> Column:
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.regexp_replace(text, r"^\s+|\s+\z", "")
 
 
 def price_is_number(text: Column) -> Column:
@@ -30,7 +30,7 @@ def price_is_number(text: Column) -> Column:
 
 def parse_price(text: Column) -> Column:
     """Trimmed price text as a double; NULL when it is not a number."""
-    return F.when(price_is_number(text), _strip(text).cast("double"))
+    return F.when(price_is_number(text), _strip(text).try_cast("double"))
 
 
 def _require_columns(df: DataFrame, names: list[str], what: str) -> None:
@@ -78,12 +78,18 @@ def customers_from_text(raw: DataFrame, validate: bool = True) -> DataFrame:
     return typed
 
 
-def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    # Every column stays text; binding happens by header name afterwards.
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file with a header, every column as text.
+
+    Fields in double quotes may hold commas, line breaks and doubled quotes.
+    """
     return (
         spark.read.option("header", "true")
         .option("inferSchema", "false")
         .option("encoding", "UTF-8")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
@@ -92,12 +98,12 @@ def _read_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_products_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a product CSV file with a header (fails if the path is missing)."""
-    return products_from_text(_read_csv(spark, path))
+    return products_from_text(read_csv_text(spark, path))
 
 
 def read_customers_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a customer CSV file with a header (fails if the path is missing)."""
-    return customers_from_text(_read_csv(spark, path))
+    return customers_from_text(read_csv_text(spark, path))
 
 
 def product_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
