@@ -20,8 +20,10 @@ from ordertide.sources.dimensions import customers_from_text, product_csv_scan
 from ordertide.sources.messages import MessageSource, read_messages
 from ordertide.sources.tables import read_table, spread_narrow
 from ordertide.streaming.compaction import compact
+from ordertide.streaming.live_sales import run_live_sales
 from ordertide.streaming.pipeline import IngestConfig, backfill, run_ingest
 from ordertide.streaming.publish import publish_to_log, to_messages
+from ordertide.streaming.refresh import refresh_sales
 from ordertide.streaming.sinks import ROWS_PER_FILE
 
 # Order time of the registered sampling jobs, so reruns give the same rows.
@@ -103,6 +105,17 @@ def bronze_compaction(spark: SparkSession, data_dir: str, rows_per_file: int = R
     return compact(read_table(spark, data_dir, "bronze_orders"), run_folder(spark, "bronze_compaction"), rows_per_file)
 
 
+def live_sales(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Orders and revenue per hour and country, each order counted once however often it was sent."""
+    return run_live_sales(spark, message_table_source(data_dir), folder or run_folder(spark, "live_sales"))
+
+
+def medallion_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Land the backlog beside the bronze history and return the sales figures over both."""
+    history = read_table(spark, data_dir, "bronze_orders")
+    return refresh_sales(spark, message_table_source(data_dir), history, folder or run_folder(spark, "medallion_refresh"))
+
+
 def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the whole backlog in one batch into its own folders and return bronze."""
     run = run_folder(spark, "bronze_backfill")

@@ -102,3 +102,65 @@ MESSAGES = T.StructType(
 
 DEFAULT_TOPIC = "orders.v1"
 DEFAULT_TOPIC_PARTITIONS = 12
+
+SILVER = T.StructType(
+    [
+        T.StructField("order_id", T.StringType()),
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("order_date", T.DateType()),
+        T.StructField("items", ITEMS),
+        T.StructField("total_amount", T.DoubleType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("kafka_timestamp", T.TimestampType()),
+    ]
+)
+
+SILVER_REJECTS = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("violations", T.ArrayType(T.StringType())),
+    ]
+)
+
+SALES_KPIS = T.StructType(
+    [
+        T.StructField("order_date", T.DateType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("orders", T.LongType()),
+        T.StructField("customers", T.LongType()),
+        T.StructField("units", T.LongType()),
+        T.StructField("revenue", T.DoubleType()),
+    ]
+)
+
+HOURLY_SALES = T.StructType(
+    [
+        T.StructField("hour_start", T.TimestampType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("orders", T.LongType()),
+        T.StructField("revenue", T.DecimalType(38, 2)),
+    ]
+)
+
+# The messages that orders were counted under, with the batch that counted them.
+FIRST_MESSAGES = T.StructType(
+    [
+        T.StructField("order_id", T.StringType()),
+        T.StructField("kafka_timestamp", T.TimestampType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("revenue", T.DecimalType(38, 2)),
+        T.StructField("day", T.DateType()),
+        T.StructField("batch", T.LongType()),
+    ]
+)
