@@ -6,14 +6,22 @@ choice from its counts (Krichevsky-Trofimov). How well a node codes what it has
 seen, against the nodes one byte deeper, gives its weight in the mixture over
 all depths. A choice whose deepest contexts weren't seen is mixed from the
 others, so every text has a probability.
+
+The tree grows with the corpus, so it is worked out in branches. A branch has
+all grams with the same two bytes before the last one. Only the trunk, the
+nodes with one byte of context or none, is common to them, and its size is fixed.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 #: Rows of a gram's last bytes: contexts of ``depth`` bytes and the byte after them, as one integer.
 GRAM_BITS = 8
+#: Places of trunk nodes: a byte of context, then a 1 and the choices made so far.
+TRUNK = 1 << 2 * GRAM_BITS
 
 
 def gram_keys(data: bytes, depth: int) -> np.ndarray:
@@ -36,113 +44,78 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - np.log(shift)
 
 
-class ContextTree:
-    """Probabilities of bytes after their contexts.
+class Level(NamedTuple):
+    """Nodes of one choice and context depth: their counts, their weight and the place of each one's parent."""
 
-    ``grams`` has, for each depth from 0 up, sorted gram keys and their
-    counts. A depth may leave out rare grams to stay small: what is missing
-    counts towards its parent only.
+    one: np.ndarray
+    n: np.ndarray
+    weight: np.ndarray
+    up: np.ndarray
 
-    A node of choice k stands for all grams that agree up to that bit. Its
-    probability lies at the first of them, so that one array of keys serves
-    all choices.
-    """
 
-    SLOTS = 22  # bits of the table that finds a gram by its hash
-
-    def __init__(self, grams: list[tuple[np.ndarray, np.ndarray]]):
-        self.depth = len(grams) - 1
-        self.keys = [keys for keys, _ in grams]
-        self.ones = [np.zeros((GRAM_BITS, len(keys)), np.float32) for keys in self.keys]  # the mixed probability of a 1
-        for k in range(GRAM_BITS):
-            self._add_choice(grams, k)
-        self._fill_table(*grams[-1])
-
-    def _add_choice(self, grams: list[tuple[np.ndarray, np.ndarray]], k: int) -> None:
-        nodes, places = [], []
-        for keys, counts in grams:
-            node = keys >> (GRAM_BITS - k)
-            starts = np.flatnonzero(np.r_[True, node[1:] != node[:-1]]) if len(node) else np.empty(0, np.int64)
-            ones = counts * (keys >> (GRAM_BITS - 1 - k) & 1)
-            add = lambda x: np.add.reduceat(x, starts).astype(float) if len(starts) else np.empty(0)
-            nodes.append((node[starts], add(ones), add(counts)))
-            places.append(starts)
-        parents = [None, *(self._parents(nodes[d - 1][0], nodes[d][0], d, k) for d in range(1, len(nodes)))]
-
-        # From the deepest contexts up: how well each node codes its choices by itself, and with those below it.
-        weight, below = [np.empty(0)] * len(nodes), None
-        for d in range(self.depth, -1, -1):
-            _, one, n = nodes[d]
-            own = _log_gamma(one + 0.5) + _log_gamma(n - one + 0.5) - _log_gamma(n + 1) - np.log(np.pi)
-            if below is None:
-                both, weight[d] = own, np.ones(len(n))
-            else:
-                up, (_, _, m) = parents[d + 1], nodes[d + 1]
-                ok = up >= 0
-                seen = np.bincount(up[ok], m[ok], len(n))
-                parts = np.bincount(up[ok], below[ok], len(n)) + own * np.clip(1 - seen / n, 0, 1)
-                both = np.logaddexp(own, parts) + np.log(0.5)
-                weight[d] = np.exp(own + np.log(0.5) - both)
-            below = both
-
-        # From the root down: what shallower nodes have added, and the weight that is left.
-        added = left = None
-        for d, (_, one, n) in enumerate(nodes):
-            if d:
-                up = parents[d]
-                added, left = (np.where(up >= 0, x[up], y) for x, y in ((added, 0.0), (left, 1.0)))
-            else:
-                added, left = np.zeros(len(n)), np.ones(len(n))
-            guess = (one + 0.5) / (n + 1)
-            self.ones[d][k, places[d]] = added + left * guess
-            added, left = added + left * weight[d] * guess, left * (1 - weight[d])
-
-    @staticmethod
-    def _parents(above: np.ndarray, keys: np.ndarray, d: int, k: int) -> np.ndarray:
-        """Place of each node's context without its first byte, or -1."""
-        if not len(above):
-            return np.full(len(keys), -1)
-        short = keys & ((1 << (GRAM_BITS * (d - 1) + k)) - 1)
-        at = np.minimum(np.searchsorted(above, short), len(above) - 1)
-        return np.where(above[at] == short, at, -1)
-
-    def _fill_table(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Whole-byte probabilities of the deepest grams, the most frequent of each slot at hand; others are worked out when met."""
-        order = np.argsort(counts, kind="stable")
-        self.table = np.full(1 << self.SLOTS, -1, np.int32)
-        self.table[self._slot(keys[order])] = order  # later ones, more frequent, stay
-        self.whole = np.zeros(len(keys), np.float32)
-        kept = self.table[self.table >= 0]
-        self.whole[kept] = self._work_out(keys[kept])
-
-    def _slot(self, keys: np.ndarray) -> np.ndarray:
-        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.SLOTS)).view(np.int64)
-
-    def _work_out(self, keys: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(keys))
-        for k in range(GRAM_BITS):
-            one, todo = np.full(len(keys), 0.5), np.arange(len(keys))
-            for d in range(self.depth, -1, -1):
-                grams, rest = self.keys[d], GRAM_BITS - k
-                if not len(todo) or not len(grams):
-                    continue
-                node = (keys[todo] & ((1 << GRAM_BITS * (d + 1)) - 1)) >> rest
-                at = np.minimum(np.searchsorted(grams, node << rest), len(grams) - 1)
-                hit = grams[at] >> rest == node
-                one[todo[hit]] = self.ones[d][k, at[hit]]
-                todo = todo[~hit]
-            bit = keys >> (GRAM_BITS - 1 - k) & 1
-            total += np.log10(np.where(bit, one, 1 - one))
-        return total
-
-    def log10(self, keys: np.ndarray) -> np.ndarray:
-        """log10 of the probability of each gram's last byte after the others."""
-        if not len(self.whole):
-            return self._work_out(keys)
-        at = self.table[self._slot(keys)]
-        found = self.whole[at]
-        missed = np.flatnonzero((at < 0) | (self.keys[-1][at] != keys))
-        if len(missed):
-            rare, back = np.unique(keys[missed], return_inverse=True)
-            found[missed] = self._work_out(rare)[back]
-        return found
+def _weigh(one: np.ndarray, n: np.ndarray, below: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """How well nodes code their choices with those below them, and the weight of each node by itself."""
+    own = _log_gamma(one + 0.5) + _log_gamma(n - one + 0.5) - _log_gamma(n + 1) - np.log(np.pi)
+    if below is None:
+        return own, np.ones(len(n))
+    both = np.logaddexp(own, below) + np.log(0.5)
+    return both, np.exp(own + np.log(0.5) - both)
+
+
+def _descend(above: np.ndarray, one: np.ndarray, n: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """From the parents' rows to the nodes' own: the mixed probability of a 1, what is added up so far, the weight left.
+
+    A node that wasn't seen is as its parent.
+    """
+    _, added, left = above
+    guess = (one + 0.5) / (n + 1)
+    return np.where(n > 0, [added + left * guess, added + left * weight * guess, left * (1 - weight)], above)
+
+
+def _levels(keys: np.ndarray, counts: np.ndarray, depth: int, k: int) -> tuple[np.ndarray, list[Level], np.ndarray, list[np.ndarray]]:
+    """Choice ``k`` of whole branches: each gram's node, the levels from the deepest up, and the trunk nodes above with their sums."""
+    chosen = (keys & 0xFF | 0x100) >> (GRAM_BITS - k)
+    node, leaf = np.unique(keys >> GRAM_BITS << GRAM_BITS | chosen, return_inverse=True)
+    one, n = (np.bincount(leaf, x, len(node)) for x in (counts * (keys >> (GRAM_BITS - 1 - k) & 1), counts))
+    levels, below = [], None
+    for d in range(depth, 1, -1):
+        both, weight = _weigh(one, n, below)
+        node, up = np.unique(node & ((1 << GRAM_BITS * d) - 1), return_inverse=True)
+        levels.append(Level(one, n, weight, up))
+        one, n, below = (np.bincount(up, x, len(node)) for x in (one, n, both))
+    return leaf, levels, node, [one, n, below]
+
+
+def trunk_sums(keys: np.ndarray, counts: np.ndarray, depth: int) -> np.ndarray:
+    """What whole branches add to the trunk: ones, choices and how well the branches code them, a column for each node."""
+    sums = np.zeros((3, TRUNK))
+    for k in range(GRAM_BITS):
+        _, _, node, found = _levels(keys, counts, depth, k)
+        sums[:, node] = found
+    return sums
+
+
+def trunk(sums: np.ndarray) -> np.ndarray:
+    """The trunk from the sums of all branches, as ``gram_logs`` takes it."""
+    one, n, below = sums
+    both, weight = _weigh(one, n, below)
+    root = [x.reshape(-1, 1 << GRAM_BITS).sum(axis=0) for x in (one, n, both)]
+    start = np.repeat([[0.5], [0.0], [1.0]], 1 << GRAM_BITS, axis=1)
+    top = _descend(start, *root[:2], _weigh(*root)[1])
+    return _descend(np.tile(top, 1 << GRAM_BITS), one, n, weight)
+
+
+def gram_logs(keys: np.ndarray, counts: np.ndarray, depth: int, above: np.ndarray) -> np.ndarray:
+    """log10 of the probability of each gram's last byte after the others, for distinct grams of whole branches.
+
+    Grams with a count of 0 teach nothing and get their probability from the others.
+    """
+    total = np.zeros(len(keys))
+    for k in range(GRAM_BITS):
+        leaf, levels, node, _ = _levels(keys, counts, depth, k)
+        state = above[:, node]
+        for level in reversed(levels):
+            state = _descend(state[:, level.up], level.one, level.n, level.weight)
+        one = state[0][leaf]
+        total += np.log10(np.where(keys >> (GRAM_BITS - 1 - k) & 1, one, 1 - one))
+    return total

@@ -7,18 +7,34 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ordertide.llm.context_tree import ContextTree, gram_keys
+from ordertide.llm.context_tree import gram_keys, gram_logs, trunk, trunk_sums
 from ordertide.llm.language_score import language_scores
 from samples import ODD_TEXTS, document_table, prose
 
 
 def test_probabilities_after_any_context_sum_to_one():
     depth, data = 3, prose(1, 2000).encode()
-    keys = gram_keys(data, depth)
-    tree = ContextTree([np.unique(keys & ((1 << 8 * (d + 1)) - 1), return_counts=True) for d in range(depth + 1)])
+    seen, n = np.unique(gram_keys(data, depth), return_counts=True)
+    above = trunk(trunk_sums(seen, n, depth))
     for context in (b"ba.", b"ne ", b"zzz", b"\x00\xffa"):
         every = (int.from_bytes(context, "big") << 8) + np.arange(256)
-        assert (10.0 ** tree.log10(every)).sum() == pytest.approx(1, abs=1e-4)
+        keys = np.union1d(seen, every)
+        counts = np.zeros(len(keys), np.int64)
+        counts[np.searchsorted(keys, seen)] = n
+        logs = gram_logs(keys, counts, depth, above)
+        assert (10.0 ** logs[np.searchsorted(keys, every)]).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_every_gram_of_a_varied_corpus_counts(spark, tmp_path):
+    depth, letters = 5, np.random.default_rng(1).integers(97, 123, (13, 100_000), np.uint8)
+    some = [row.tobytes().decode() for row in letters]  # random letters: over a million different grams
+    keys = [gram_keys(bytes(depth) + t.encode() + b"\0", depth) for t in some]
+    every, n = np.unique(np.concatenate(keys), return_counts=True)
+    assert len(every) > 1 << 20
+    logs = gram_logs(every, n, depth, trunk(trunk_sums(every, n, depth)))
+
+    found = language_scores(document_table(spark, some), F.lit(True), str(tmp_path / "scores")).orderBy("doc_id").collect()
+    assert [r["score"] for r in found] == pytest.approx([logs[np.searchsorted(every, k)].sum() for k in keys], rel=1e-5)
 
 
 @pytest.mark.parametrize("frequent_one_in", [1 << 22, 40])
