@@ -30,17 +30,19 @@ _NAMES = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg"}
 CONTAINERS = {"body", "main", "article", "section", "div", "table", "td", "center"}
-LEFT_OUT = {"nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog"}
+LEFT_OUT = {"nav", "header", "footer", "aside", "button", "select", "menu", "dialog"}
 BLOCKS = CONTAINERS | LEFT_OUT | set(
-    "html head p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd tr th tbody thead tfoot caption blockquote pre hr figure figcaption address details summary fieldset".split()
+    "form html head p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd tr th tbody thead tfoot caption blockquote pre hr figure figcaption address details summary fieldset".split()
 )
 VOID = {"br", "hr", "img", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr"}
-#: Words in a class, id or role that mark a part which isn't the article.
+#: Words in a class, id or role that mark a part which isn't the article, unless it holds most of the page.
 ASIDE_WORDS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent notice popup modal overlay "
     "newsletter subscribe subscription signup login search sidebar aside menu nav navbar navigation breadcrumb breadcrumbs pagination "
     "footer comment comments disqus replies related recommended share sharing social widget complementary contentinfo".split()
 )
+#: Of those, words for what readers write, which can be longer than the article.
+READER_WORDS = {"comment", "comments", "disqus", "replies"}
 
 
 class Block(NamedTuple):
@@ -48,6 +50,47 @@ class Block(NamedTuple):
     text: str
     linked: int  # characters inside links
 
+    @property
+    def running(self) -> int:
+        return max(0, len(self.text) - self.linked)
+
+
+class Place(NamedTuple):
+    """Where an open element stands."""
+
+    tag: str = ""
+    path: tuple[str, ...] = ()
+    aside: bool = False
+    marks: tuple[int, ...] = ()  # marked elements around it, itself included
+    articles: tuple[int, ...] = ()  # article and main elements around it, itself included
+
+
+class Mark(NamedTuple):
+    """A form, or an element with an aside's name: what it must hold to be the article's, and the articles around it."""
+
+    share: float
+    articles: tuple[int, ...]
+
+
+def _real_asides(found: list[tuple[Block, tuple[int, ...]]], marks: list[Mark], articles: list[tuple[int, ...]]) -> set[int]:
+    """The marked elements that are asides, and not wrappers of the article or the article itself.
+
+    A wrapper holds most of the page's running text. With an article element
+    elsewhere on the page, it must hold one too. ``articles`` has the marks
+    around each article element.
+    """
+    total, size = sum(b.running for b, _ in found), [0] * len(marks)
+    for b, inside in found:
+        for m in inside:
+            size[m] += b.running
+    asides = set()
+    for m, mark in enumerate(marks):
+        own = any(m in around for around in articles)
+        elsewhere = any(m not in around and k not in mark.articles for k, around in enumerate(articles))
+        if size[m] <= mark.share * total or (elsewhere and not own):
+            asides.add(m)
+    return asides
+
 
 def _classes(attributes: str) -> list[str]:
     return [a or b or c for a, b, c in _CLASSES.findall(attributes)] if "=" in attributes else []
@@ -59,8 +102,8 @@ def blocks(html: str) -> list[Block]:
     Takes broken markup as it comes: a closing tag closes the nearest open
     element of its name, an unclosed comment or tag at the end is left out.
     """
-    found: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...], bool]] = [("", (), False)]  # tag, container path, inside an aside
+    found: list[tuple[Block, tuple[int, ...]]] = []
+    stack, marked, articles = [Place()], [], []
     parts: list[str] = []
     linked, in_link, at = 0, 0, 0
 
@@ -68,8 +111,8 @@ def blocks(html: str) -> list[Block]:
         nonlocal linked
         if parts:
             text = " ".join(unescape("".join(parts)).split())
-            if text and not stack[-1][2]:
-                found.append(Block(stack[-1][1], text, linked))
+            if text and not stack[-1].aside:
+                found.append((Block(stack[-1].path, text, linked), stack[-1].marks))
             parts.clear()
         linked = 0
 
@@ -101,29 +144,35 @@ def blocks(html: str) -> list[Block]:
             in_link = 0
             if closing:
                 for k in range(len(stack) - 1, 0, -1):
-                    if stack[k][0] == name:
+                    if stack[k].tag == name:
                         del stack[k:]
                         break
-            elif name in CONTAINERS or name in LEFT_OUT or "=" in attributes:
-                _, path, aside = stack[-1]
+            elif name in CONTAINERS or name in LEFT_OUT or name == "form" or "=" in attributes:
+                _, path, aside, marks, around = stack[-1]
                 names = _classes(attributes)
                 aside = aside or (name in LEFT_OUT and not (name == "header" and {"article", "main"} & {p.split(".")[0] for p in path}))
-                aside = aside or any(w.lower() in ASIDE_WORDS for n in names for w in _NAMES.findall(n)) and name != "body"
+                words = {w.lower() for n in names for w in _NAMES.findall(n)} & ASIDE_WORDS if name != "body" else set()
+                if (words or name == "form") and name not in VOID and not aside:
+                    marks = (*marks, len(marked))
+                    marked.append(Mark(0.9 if words & READER_WORDS else 0.5, around))
+                if name in ("article", "main") and not aside:
+                    around = (*around, len(articles))
+                    articles.append(marks)
                 if name in CONTAINERS:
                     path = (*path, ".".join([name, *sorted({re.sub(r"\d+", "", c) for n in names for c in n.split()})]))
                 if name not in VOID:
-                    stack.append((name, path, aside))
+                    stack.append(Place(name, path, aside, marks, around))
     end_block()
-    return found
+    asides = _real_asides(found, marked, articles) if marked else set()
+    return [b for b, inside in found if asides.isdisjoint(inside)]
 
 
 def votes(found: list[Block]) -> dict[tuple[str, ...], float]:
     """The share of a page's running text (text less its links) that each container path holds, () being the page."""
     size: dict[tuple[str, ...], float] = defaultdict(float)
     for b in found:
-        running = max(0, len(b.text) - b.linked)
         for k in range(len(b.path) + 1):
-            size[b.path[:k]] += running
+            size[b.path[:k]] += b.running
     total = size.get((), 0)
     return {path: n / total for path, n in size.items()} if total else {}
 

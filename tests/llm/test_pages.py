@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 import zstandard
 
-from ordertide.llm.page_text import extract
+from ordertide.llm.page_text import blocks, extract
 from ordertide.llm.warc import DICTIONARY_FRAME, WarcError, parse_record, read_archive, read_archives, write_archives
 
 # Pages and addresses are made up for these tests.
@@ -67,3 +67,15 @@ def test_only_the_story_is_kept(spark, tmp_path):
     assert [r["text"] for r in found] == stories + ["", "", "plain text", "open tags", ""]
     assert [r["url"] for r in found] == [url for url, _ in some]
     assert all(r["n_chars"] == len(r["text"]) for r in found)
+
+
+@pytest.mark.parametrize("tag", ['div class="layout has-sidebar"', 'article class="post category-advertising"', 'form id="aspnetForm"'])
+def test_a_wrapper_named_like_an_aside_keeps_its_article(tag):
+    story = "<h1>Title</h1><p>A first sentence of the story.</p><p>And a second one.</p>"
+    html = f'<body><{tag}>{story}<div class="sidebar"><p>Other stories</p></div></{tag.split()[0]}><p>The site</p></body>'
+    assert [b.text for b in blocks(html)] == ["Title", "A first sentence of the story.", "And a second one.", "The site"]
+
+
+def test_an_aside_longer_than_the_article_is_left_out():
+    assert [b.text for b in blocks('<div class="ad">A long advert, longer than the news.</div><article><p>Short news.</p></article>')] == ["Short news."]
+    assert [b.text for b in blocks('<div><p>Short news.</p></div><div class="comments"><p>What a reader thinks of it.</p></div>')] == ["Short news."]
