@@ -3,17 +3,21 @@
 Each page scores its containers by the share of its running text they hold.
 The pages of a host vote for generalised tag and class paths (numbers left
 out), and the deepest path that holds most of the host's text wins. Pages are
-then read again: their text is that of the winning container.
+then read again: their text is that of the winning container, with the titles,
+leads and other running text around it. Link lists there, and what the host
+repeats from page to page, are left out.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Container
 from html import unescape
 from typing import NamedTuple
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -177,33 +181,57 @@ def votes(found: list[Block]) -> dict[tuple[str, ...], float]:
     return {path: n / total for path, n in size.items()} if total else {}
 
 
-def article(found: list[Block], winner: tuple[str, ...] | None) -> str:
-    """The blocks inside the winning container; all of them where the page has no such container."""
-    inside = [b.text for b in found if winner and b.path[: len(winner)] == winner]
-    return "\n".join(inside or [b.text for b in found])
+def _inside(block: Block, container: tuple[str, ...]) -> bool:
+    return block.path[: len(container)] == container
 
 
-def host_paths(pages: DataFrame, agreement: float = 0.7) -> DataFrame:
-    """host and path: the deepest container path with ``agreement`` of the votes of the host's pages."""
+def _text_key(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) >> 1
+
+
+def article(found: list[Block], winner: tuple[str, ...] | None, repeated: Container[int] = ()) -> str:
+    """The blocks inside the winning container, and running text outside it that isn't ``repeated`` (keys) on the host.
+
+    All blocks where the page has no such container.
+    """
+    if not winner or not any(_inside(b, winner) for b in found):
+        return "\n".join(b.text for b in found)
+    return "\n".join(b.text for b in found if _inside(b, winner) or (b.running > b.linked and _text_key(b.text) not in repeated))
+
+
+def host_paths(pages: DataFrame, agreement: float = 0.7, repeats: float = 0.2) -> DataFrame:
+    """host, path and repeated: the deepest container path with ``agreement`` of the votes of the host's pages, and its boilerplate.
+
+    ``repeated`` has the keys of texts outside their page's main container
+    that a share of ``repeats`` of the pages has, and three pages at least.
+    """
 
     def vote(batches):
         for batch in slices(batches, "html"):
-            total: dict[tuple[str, str], float] = defaultdict(float)
+            total: dict[tuple[str, str | None, int | None], float] = defaultdict(float)
             for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-                for path, share in votes(blocks(html)).items():
-                    total[host, "/".join(path)] += share
+                found = blocks(html)
+                shares = votes(found)
+                for path, share in shares.items():
+                    total[host, "/".join(path), None] += share
+                main = max((p for p, share in shares.items() if share >= agreement), key=len, default=())
+                for key in {_text_key(b.text) for b in found if not _inside(b, main)}:
+                    total[host, None, key] += 1
             if total:
-                hosts, paths = zip(*total)
-                yield pa.RecordBatch.from_pydict({"host": hosts, "path": paths, "votes": list(total.values())})
+                hosts, paths, keys = zip(*total)
+                columns = [pa.array(hosts), pa.array(paths, pa.string()), pa.array(keys, pa.int64()), pa.array(list(total.values()))]
+                yield pa.RecordBatch.from_arrays(columns, ["host", "path", "text_key", "votes"])
 
-    cast = pages.filter("host != ''").select("host", "html").mapInArrow(vote, "host string, path string, votes double")
-    cast = cast.groupBy("host", "path").agg(F.sum("votes").alias("votes"))
+    cast = pages.filter("host != ''").select("host", "html").mapInArrow(vote, "host string, path string, text_key long, votes double")
+    cast = cast.groupBy("host", "path", "text_key").agg(F.sum("votes").alias("votes"))
     # The empty path has one vote from every page with text.
-    rank = F.struct(F.size(F.split("path", "/")), F.round("votes", 6), "path")
-    best = cast.groupBy("host").agg(F.max("votes").alias("pages"))
+    rank = F.when(F.col("path").isNotNull(), F.struct(F.size(F.split("path", "/")), F.round("votes", 6), "path"))
+    best = cast.filter("path = ''").select("host", F.col("votes").alias("pages"))
+    wins = (F.col("votes") >= agreement * F.col("pages")) & (F.col("path") != "")
+    again = F.col("text_key").isNotNull() & (F.col("votes") >= F.greatest(F.lit(3.0), repeats * F.col("pages")))
     return (
-        cast.join(best, "host").filter((F.col("votes") >= agreement * F.col("pages")) & (F.col("path") != ""))
-        .groupBy("host").agg(F.max_by("path", rank).alias("path"))
+        cast.join(best, "host").filter(F.coalesce(wins, F.lit(False)) | again)
+        .groupBy("host").agg(F.max_by("path", rank).alias("path"), F.collect_list("text_key").alias("repeated"))
     )
 
 
@@ -217,15 +245,16 @@ def extract(pages: DataFrame, folder: str) -> DataFrame:
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), F.coalesce(host, F.lit("")).alias("host"))
     host_paths(pages).write.parquet(f"{folder}/paths")
-    paths = pages.sparkSession.read.schema("host string, path string").parquet(f"{folder}/paths")
+    paths = pages.sparkSession.read.schema("host string, path string, repeated array<long>").parquet(f"{folder}/paths")
 
     def read(batches):
         for batch in slices(batches, "html"):
             wanted = [tuple(p.split("/")) if p else None for p in batch.column("path").to_pylist()]
-            text = [article(blocks(html), path) for html, path in zip(batch.column("html").to_pylist(), wanted)]
+            repeated = [set(r or ()) for r in batch.column("repeated").to_pylist()]
+            text = [article(blocks(html), *of_host) for html, *of_host in zip(batch.column("html").to_pylist(), wanted, repeated)]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(text, pa.string())], ["page_id", "url", "text"])
 
-    joined = pages.join(paths, "host", "left").select("page_id", "url", "html", "path")
+    joined = pages.join(paths, "host", "left").select("page_id", "url", "html", "path", "repeated")
     return joined.mapInArrow(read, "page_id long, url string, text string").withColumn("n_chars", F.length("text").cast("long"))
 
 

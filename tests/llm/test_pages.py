@@ -79,3 +79,12 @@ def test_a_wrapper_named_like_an_aside_keeps_its_article(tag):
 def test_an_aside_longer_than_the_article_is_left_out():
     assert [b.text for b in blocks('<div class="ad">A long advert, longer than the news.</div><article><p>Short news.</p></article>')] == ["Short news."]
     assert [b.text for b in blocks('<div><p>Short news.</p></div><div class="comments"><p>What a reader thinks of it.</p></div>')] == ["Short news."]
+
+
+def test_title_and_lead_beside_the_body_stay(spark, tmp_path):
+    body = "A long sentence of the story. " * 9
+    page = """<div class="top"><p>All about towns</p><p><a href="/">Start</a></p></div><article><h1>Title {n}</h1><p>Lead {n}</p>
+<div class="body"><p>{body}</p></div></article>"""
+    some = [(f"http://a.test/{n}", page.format(n=n, body=body)) for n in range(8)]
+    found = extract(page_table(spark, some), str(tmp_path / "text")).orderBy("page_id").collect()
+    assert [r["text"] for r in found] == [f"Title {n}\nLead {n}\n{body.strip()}" for n in range(8)]
