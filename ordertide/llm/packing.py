@@ -2,10 +2,11 @@
 
 Each source is a queue of token ids. Windows are filled by deficit round
 robin: with every window a queue earns credit for its share of the window and
-is served whole tokens, and what it is owed or has had too much, less than one
-token, is carried into the next window. Credit grows evenly, so a task can
-tell every queue's deficit at any window from the token totals alone. Tasks
-therefore continue the same round where another one stops, in any order.
+is served whole tokens, and what it is owed or has had too much, a token or
+two, is carried into the next window. Credit is dealt down a tree that halves
+the queues, so a task can tell a queue's deficit at any window from the token
+totals alone, in few steps for any number of queues. Tasks therefore continue
+the same round where another one stops, in any order.
 """
 
 from __future__ import annotations
@@ -22,22 +23,25 @@ from ordertide.llm.token_shards import binary_runs, deal_shards, read_shard, wit
 from ordertide.session import run_folder
 from ordertide.sources.tables import read_table
 
-#: A queue of its own needs this share of all bytes; smaller sources share one queue.
-LEAST_SHARE = 1 / 64
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-def served(position: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Tokens each queue has been served when ``position`` tokens are placed: a row for each position.
+def served(position: np.ndarray, queue: int, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens that all queues before ``queue``, and it itself, have been served when ``position`` tokens are placed.
 
-    Every queue has its credit rounded down or up. Those owed most are rounded
-    up, so that a row sums to its position.
+    Neither ever falls as the position grows. Each half of the queues gets its
+    share of what both get, rounded, down to the single queue.
     """
-    credit = position[:, None] * (totals / totals.sum())
-    whole = np.rint(credit).astype(np.int64)
-    short = (position - whole.sum(axis=1))[:, None]
-    rank = np.argsort(np.argsort(whole - credit, axis=1, kind="stable"), axis=1)
-    return whole + (rank < short) - (rank >= len(totals) + short)
+    ends = np.r_[0, np.cumsum(totals)]
+    low, high, before, own = 0, len(totals), np.zeros_like(position), position
+    while high - low > 1:
+        middle = int(np.clip(np.searchsorted(ends, (ends[low] + ends[high]) / 2), low + 1, high - 1))
+        first = np.floor(own * ((ends[middle] - ends[low]) / (ends[high] - ends[low])) + 0.5).astype(np.int64)
+        if queue < middle:
+            high, own = middle, first
+        else:
+            low, before, own = middle, before + first, own - first
+    return before, own
 
 
 def pieces(bounds: np.ndarray, queue: int, totals: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
@@ -49,9 +53,10 @@ def pieces(bounds: np.ndarray, queue: int, totals: np.ndarray, window: int) -> t
     total = int(totals.sum())
     last = -(-total // window)
     pace = total / int(totals[queue]) / window
-    first = max(0, int(bounds[0] * pace) - 2)
-    row = served(np.minimum(np.arange(first, min(last, int(bounds[-1] * pace) + 3) + 1) * window, total), totals)
-    cuts, before = row[:, queue], np.diff(row[:, :queue], axis=0).sum(axis=1)
+    spare = int(4 * pace) + 3  # windows in which a queue earns more than its deficit can be
+    first = max(0, int(bounds[0] * pace) - spare)
+    ahead, cuts = served(np.minimum(np.arange(first, min(last, int(bounds[-1] * pace) + spare) + 1) * window, total), queue, totals)
+    before = np.diff(ahead)
     inner = cuts[(cuts > bounds[0]) & (cuts < bounds[-1])]
     ends = np.union1d(bounds, inner)
     doc = np.searchsorted(bounds, ends[:-1], side="right") - 1
@@ -59,32 +64,16 @@ def pieces(bounds: np.ndarray, queue: int, totals: np.ndarray, window: int) -> t
     return ends, doc, first + at, before[at] + ends[:-1] - cuts[at]
 
 
-def with_queues(docs: DataFrame) -> DataFrame:
-    """doc_id, text and bin, the name of each document's queue.
-
-    A source with LEAST_SHARE of all text or more is a queue. All others, and
-    documents without a source, share one. At most 1 / LEAST_SHARE names come
-    to the driver, whatever the number of sources.
-    """
-    weight = docs.groupBy("source").agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
-    total = weight.agg(F.sum("bytes")).first()[0] or 0
-    large = weight.filter(F.col("source").isNotNull() & (F.col("bytes") >= LEAST_SHARE * total)).orderBy("bytes", "source").collect()
-    rest = total - sum(r["bytes"] for r in large)
-    # A shared queue too thin to be in every window takes in the smallest source.
-    own = [r["source"] for r in large[0 < rest < LEAST_SHARE * total :]]
-    return docs.select("doc_id", "text", F.when(F.col("source").isin(own), F.col("source")).alias("bin"))
-
-
 def pack(docs: DataFrame, folder: str, tokenizer: str, end_id: int, window: int = 2048) -> DataFrame:
     """Pack documents (doc_id, text, source) into sequences of ``window`` tokens.
 
     A document is its ids and ``end_id``; a null text has just that. Each id
     lies in one piece: doc_id, start (in its document), length, ids (bytes of
     little-endian unsigned 32-bit integers), doc_tokens, sequence_id and offset
-    (in its sequence). All sequences are full but for the last one. The token
-    shards are written under ``folder``. Other columns are left out.
+    (in its sequence). All sequences are full but for the last one. Documents
+    without a source are a source of their own. The token shards are written under ``folder``. Other columns are left out.
     """
-    manifest = write_shards(with_queues(texts(docs, "source")), folder, tokenizer, end_id)
+    manifest = write_shards(texts(docs, F.col("source").alias("bin")), folder, tokenizer, end_id)
     sums = manifest.groupBy("bin").agg(F.sum("n_tokens").alias("n")).orderBy("bin").collect()
     names, totals = [r["bin"] for r in sums], np.array([r["n"] for r in sums], np.int64)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ordertide.llm.blocks import texts
-from ordertide.llm.packing import pack
+from ordertide.llm.packing import pack, served
 from ordertide.llm.token_counts import count_tokens
 from ordertide.llm.token_shards import EliasFano, shard_documents, write_shards
 from samples import ODD_TEXTS, document_table, prose, tokenizer_file
@@ -70,3 +70,26 @@ def test_packing_places_every_id_once_in_full_windows_of_one_mixture(spark, tmp_
         if k < len(by_sequence) - 1:
             assert ends[-1] == window
             assert abs(sum(r["length"] for r in parts if r["doc_id"] % 3 == 2) - news * window) < 2
+
+
+def test_each_of_many_sources_keeps_its_share_of_every_window(spark, tmp_path):
+    sources, window = [f"source {k}" for k in range(80)], 800
+    some = [prose(k, 60) for k in range(240)]
+    rows = pack(document_table(spark, some, sources), str(tmp_path / "packed"), tokenizer_file("word_bpe_49k.json"), 1, window).collect()
+    total, of_source, placed = sum(r["length"] for r in rows), defaultdict(int), defaultdict(int)
+    for r in rows:
+        of_source[r["doc_id"] % 80] += r["length"]
+        placed[r["sequence_id"], r["doc_id"] % 80] += r["length"]
+    for k in range(total // window):
+        assert all(abs(placed[k, s] - n / total * window) < 3 for s, n in of_source.items())
+
+
+def test_queues_of_any_size_are_served_in_order_and_in_full():
+    totals = np.array([1, 500_000, 3, 70_000, 1, 1, 20, 9_000])
+    position, ahead = np.arange(0, totals.sum() + 1), 0
+    for queue, n in enumerate(totals):
+        before, own = served(position, queue, totals)
+        assert (before == ahead).all() and own[-1] == n and set(np.diff(own)) <= {0, 1}
+        assert abs(own - position * (n / totals.sum())).max() < 2
+        ahead = before + own
+    assert (ahead == position).all()
