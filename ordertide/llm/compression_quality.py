@@ -23,6 +23,8 @@ from ordertide.sources.tables import read_table
 
 STRETCH = 1000  # bytes compressed at a time
 LEVEL = 3
+#: Stretches of one text that a dictionary learns from; a longer text gives as many at even steps over its whole length.
+TEXT_STRETCHES = 20
 #: Labelled rows of each class that a model learns from; more are sampled down by a hash of doc_id.
 SAMPLE_ROWS = 6000
 
@@ -41,6 +43,12 @@ def _stretches(text: str) -> list[bytes]:
     return cut or [b""]
 
 
+def _spread(cut: list[bytes]) -> list[bytes]:
+    """At most TEXT_STRETCHES of a text's stretches, from its first to its last."""
+    n = min(len(cut), TEXT_STRETCHES)
+    return [cut[k * (len(cut) - 1) // max(1, n - 1)] for k in range(n)]
+
+
 class Sizes:
     """Compressed sizes of texts with a good and a bad dictionary."""
 
@@ -68,7 +76,7 @@ def fit(good: list[str], bad: list[str]) -> Model | None:
     """
 
     def dictionary(some: list[str]) -> bytes:
-        return zstandard.train_dictionary(64 << 10, [s for t in some for s in _stretches(t)[:20]]).as_bytes()
+        return zstandard.train_dictionary(64 << 10, [s for t in some for s in _spread(_stretches(t))]).as_bytes()
 
     try:
         sizes = Sizes(*(pair := (dictionary(good[::2]), dictionary(bad[::2]))))

@@ -64,3 +64,10 @@ def test_too_few_labels_give_no_model(spark):
     assert compression_quality.learn(docs, labels.filter("quality = 1")) is None
     scored = docs.select(compression_quality.quality_score(spark, compression_quality.learn(docs, labels)).alias("score"))
     assert {r["score"] for r in scored.collect()} == {1.0}
+
+
+def test_dictionaries_learn_from_the_end_of_long_texts():
+    junk = "win a free prize now! "  # made up for this test
+    story = lambda k: prose(k, 6000)[:24_000].ljust(24_000, ".")
+    model = compression_quality.fit([story(k) for k in range(20)], [story(k) + junk * 700 for k in range(20, 40)])
+    assert junk.encode() in model.bad and junk.encode() not in model.good
