@@ -29,6 +29,12 @@ def texts(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *more)
 
 
+def kept(df: DataFrame, path: str) -> DataFrame:
+    """Write a table and read it again, so that it is computed once, whatever happens to executors."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fold_of(doc_id: Column, folds: int) -> Column:
     """The fold of a document: the crc32 of its id as text, modulo ``folds``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds

@@ -22,16 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordertide.llm.blocks import kept
+
 WIDTH = 8
 _SLOTS = range(1, WIDTH + 1)
 NO_IDS = hashlib.sha256(b"").hexdigest()
 
 
-def _kept(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _running(turns: DataFrame, **steps: Column) -> DataFrame:
     """Add running totals along each conversation, one column for each step; exclusive or for hashes ("node_...").
 
@@ -71,9 +68,9 @@ def placed_turns(conversations: DataFrame, folder: str) -> DataFrame:
         F.octet_length(text).cast("bigint").alias("bytes"),
     )
     turns = turns.repartitionByRange("conv_id", "turn", "hash_a", "hash_b").withColumn("part", F.spark_partition_id())
-    turns = _running(_kept(turns, f"{folder}/turns"), position=F.lit(1))
+    turns = _running(kept(turns, f"{folder}/turns"), position=F.lit(1))
     turns = turns.withColumns({c: F.xxhash64(f"hash_{c[-1]}", "position") for c in ("place_a", "place_b")})
-    return _kept(_running(turns, node_a=F.col("place_a"), node_b=F.col("place_b"), upto=F.col("bytes")), f"{folder}/placed")
+    return kept(_running(turns, node_a=F.col("place_a"), node_b=F.col("place_b"), upto=F.col("bytes")), f"{folder}/placed")
 
 
 def _column_blocks(placed: DataFrame, whole: DataFrame) -> DataFrame:
@@ -172,17 +169,17 @@ def prefix_trie(conversations: DataFrame, folder: str, ids: DataFrame | None = N
     last = placed.groupBy("conv_id").agg(F.max("position").alias("n_turns"), *[F.max_by(c, "position").alias(c) for c in ("node_a", "node_b", "upto")])
     if ids is not None:
         last = ids.select("conv_id").filter("conv_id is not null").distinct().join(last, "conv_id", "full")
-    last = _kept(last.na.fill(0), f"{folder}/conversations")
-    blocks = _kept(_column_blocks(placed, last), f"{folder}/blocks")
+    last = kept(last.na.fill(0), f"{folder}/conversations")
+    blocks = kept(_column_blocks(placed, last), f"{folder}/blocks")
 
     # A conversation's chain: the nodes named after it, from where it leaves all smaller ones.
-    nodes = _kept(_prefixes(blocks, longest="max(n_turns)"), f"{folder}/nodes")
+    nodes = kept(_prefixes(blocks, longest="max(n_turns)"), f"{folder}/nodes")
     chains = nodes.groupBy("conv_id").agg(
         F.min("depth").alias("from_depth"),
         F.max((F.col("longest") == F.col("depth")).cast("int")).alias("leaf"),
         *[F.min_by(c, "depth").alias(c) for c in ("before", "parent_a", "parent_b")],
     )
-    chains = _kept(chains, f"{folder}/chains")
+    chains = kept(chains, f"{folder}/chains")
     below = chains.filter("from_depth > 0")
     # Most chains may start at the root, whose name needs no join.
     top = last.agg(F.min("conv_id")).scalar()
@@ -191,7 +188,7 @@ def prefix_trie(conversations: DataFrame, folder: str, ids: DataFrame | None = N
     shared = last.join(chains, "conv_id", "left").join(above, "conv_id", "left").select(
         "conv_id", "n_turns", "from_depth", F.when(F.col("from_depth") == 1, top).otherwise(F.col("chain_parent")).alias("chain_parent"), F.coalesce("leaf", F.lit(0)).alias("leaf"), F.coalesce("before", "upto").alias("shared")
     )
-    shared = _kept(shared, f"{folder}/shared")
+    shared = kept(shared, f"{folder}/shared")
 
     summed = _prefixes(blocks.join(shared.select("conv_id", "leaf", "shared"), "conv_id"), n_leaves="sum(leaf)", members_shared="sum(shared)")
     branches = below.groupBy(F.col("parent_a").alias("node_a"), F.col("parent_b").alias("node_b")).agg(F.count(F.lit(1)).alias("branches"))
