@@ -164,3 +164,35 @@ FIRST_MESSAGES = T.StructType(
         T.StructField("batch", T.LongType()),
     ]
 )
+
+# Shop events, as far as sessions need them. Times without a zone are read as UTC.
+EVENTS = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("event_type", T.StringType()),
+    ]
+)
+
+_STRETCH = [
+    T.StructField("day", T.DateType()),
+    T.StructField("first_at", T.TimestampType()),
+    T.StructField("last_at", T.TimestampType()),
+]
+
+SESSION_DAYS = T.StructType(
+    [T.StructField("user_id", T.LongType()), *_STRETCH, T.StructField("events", T.LongType()), T.StructField("purchases", T.LongType())]
+)
+
+_TOPIC_PARTITION = [T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType())]
+
+TRAFFIC_DAYS = T.StructType([*_TOPIC_PARTITION, *_STRETCH, T.StructField("messages", T.LongType())])
+
+SILENCE_REPORTS = T.StructType(
+    [
+        *_TOPIC_PARTITION,
+        T.StructField("silent_from", T.TimestampType()),
+        T.StructField("resumed_at", T.TimestampType()),
+        T.StructField("batch", T.LongType()),
+    ]
+)

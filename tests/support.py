@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-ORDER_TABLES = ["order_messages", "bronze_orders", "dim_products", "dim_customers", "order_heads", "order_lines"]
+ORDER_TABLES = ["order_messages", "bronze_orders", "dim_products", "dim_customers", "order_heads", "order_lines", "events"]
 
 
 def data_root() -> str:
