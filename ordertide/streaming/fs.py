@@ -45,3 +45,9 @@ def is_streaming_sink(spark: SparkSession, path: str) -> bool:
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, jpath = _fs_and_path(spark, path)
     fs.mkdirs(jpath)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder with its files; nothing happens where there is none."""
+    fs, jpath = _fs_and_path(spark, path)
+    fs.delete(jpath, True)

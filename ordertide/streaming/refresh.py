@@ -73,6 +73,11 @@ class SalesLayers:
         landed = self.bronze.read(self.history.sparkSession).filter(F.col("batch") == batch)
         self._update(landed.drop("batch"), batch)
 
+    def clean(self, keep: int) -> None:
+        """Remove replaced days of Silver and the figures; see ``DailyTable.clean``."""
+        for table in (self.silver, self.kpis):
+            table.clean(self.history.sparkSession, keep)
+
     def _update(self, landed: DataFrame, batch: int) -> None:
         spark = landed.sparkSession
         self.rejects.append(sales.incomplete_orders(landed), batch)
@@ -103,17 +108,27 @@ class SalesLayers:
         changes.unpersist()
 
 
-def refresh_sales(spark: SparkSession, source: MessageSource, history: DataFrame, folder: str) -> DataFrame:
+def refresh_sales(spark: SparkSession, source: MessageSource, history: DataFrame, folder: str, keep: int | None = None) -> DataFrame:
     """Take in all messages available now and return the sales figures.
 
+    With ``keep``, versions of days that this run replaced are removed after
+    each micro-batch, except the latest ``keep`` of each day. Keep one at least
+    while others read the tables.
+
     A message whose position bronze holds already is not landed again. A
     further run on the same ``folder`` takes in only what is new to it.
     """
     layers = SalesLayers(history, folder)
     layers.build()
+
+    def update(messages: DataFrame, batch: int) -> None:
+        layers.refresh(messages, batch + 1)
+        if keep is not None:
+            layers.clean(keep)
+
     (
         read_message_stream(spark, source)
-        .writeStream.foreachBatch(lambda messages, batch: layers.refresh(messages, batch + 1))
+        .writeStream.foreachBatch(update)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
@@ -23,17 +23,22 @@ class DailyTable:
 
     ``batch`` numbers order the versions. A repeated batch reads the table as
     it was before (``before=batch``) and its new version takes the old one's place.
+
+    ``clean`` removes versions that this object wrote and later replaced.
     """
 
     folder: str
     schema: StructType
     day: str = "order_date"
+    written: set[str] = field(default_factory=set, compare=False)
 
     def replace(self, rows: DataFrame, days: DataFrame, batch: int) -> None:
         """Make ``rows`` all there is on ``days`` (a table with the day column, each day once)."""
         spark = rows.sparkSession
         earlier = self._days(spark).filter(F.col("version").startswith(f"{batch:012d}-")).count()
-        version = F.lit(f"{batch:012d}-{earlier:012d}-{uuid.uuid4().hex[:8]}")
+        name = f"{batch:012d}-{earlier:012d}-{uuid.uuid4().hex[:8]}"
+        self.written.add(name)
+        version = F.lit(name)
         clustered = rows.select(self.schema.fieldNames()).hint("rebalance", self.day)
         clustered.withColumn("version", version).write.mode("append").partitionBy("version", self.day).parquet(f"{self.folder}/rows")
         days.select(self.day, version.alias("version")).coalesce(1).write.mode("append").parquet(f"{self.folder}/days")
@@ -43,11 +48,37 @@ class DailyTable:
         versions = self._days(spark)
         if before is not None:
             versions = versions.filter(F.col("version") < f"{before:012d}")
-        latest = versions.groupBy(self.day).agg(F.max("version").alias("version"))  # a row for each calendar day
-        schema = StructType(self.schema.fields + [StructField("version", StringType())])
+        latest = versions.groupBy(self.day).agg(F.max("version").alias("version"))
+        # A name for each calendar day. As plain values they let the scan skip all other versions' files.
+        current = [r[0] for r in latest.select(self._place()).collect()]
+        return self._rows(spark).filter(self._place().isin(current)).select(self.schema.fieldNames())
+
+    def clean(self, spark: SparkSession, keep: int = 1) -> None:
+        """Remove replaced versions of days, except the ``keep`` latest ones of each.
+
+        Readers that began on a kept version can finish, and with one kept the
+        last batch can be repeated. Of a batch that was tried twice only the
+        last try counts. Versions that other runs wrote are left alone. A
+        clean-up that broke off can be repeated.
+        """
+        tries = self._days(spark).groupBy(self.day, F.substring("version", 1, 12).alias("batch")).agg(F.max("version").alias("version"))
+        newest = Window.partitionBy(self.day).orderBy(F.desc("version"))
+        kept = tries.withColumn("age", F.row_number().over(newest)).filter(F.col("age") <= 1 + keep)
+        replaced = self._days(spark).filter(F.col("version").isin(list(self.written))).join(kept, [self.day, "version"], "left_anti")
+        for row in replaced.collect():
+            fs.remove_folder(spark, f"{self.folder}/rows/version={row['version']}/{self.day}={row[self.day]}")
+
+    def stored_versions(self, spark: SparkSession) -> DataFrame:
+        """How many versions of each day have files, the current one included."""
+        places = self._rows(spark).select(self.day, "version").distinct()
+        return places.groupBy(self.day).agg(F.count(F.lit(1)).cast("int").alias("stored_versions"))
+
+    def _place(self) -> Column:
+        return F.concat_ws("/", "version", F.col(self.day).cast("string"))
+
+    def _rows(self, spark: SparkSession) -> DataFrame:
         fs.mkdirs(spark, f"{self.folder}/rows")
-        rows = spark.read.schema(schema).parquet(f"{self.folder}/rows")
-        return rows.join(F.broadcast(latest), [self.day, "version"]).select(self.schema.fieldNames())
+        return spark.read.schema(StructType(self.schema.fields + [StructField("version", StringType())])).parquet(f"{self.folder}/rows")
 
     def _days(self, spark: SparkSession) -> DataFrame:
         fs.mkdirs(spark, f"{self.folder}/days")
