@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.operators import audience, history
+from ordertide.operators import audience, history, recommend, sequences
 from ordertide.plans.sales import SILVER_CTE, silver_table
 from ordertide.session import run_folder
 from ordertide.sources.tables import read_table
@@ -28,6 +28,17 @@ def country_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.with_country(heads, spark.read.parquet(f"{folder}/history"))
 
 
+def purchase_sequences(spark: SparkSession, data_dir: str, min_share: float = 0.02, min_customers: int = 5) -> DataFrame:
+    """Products that many customers buy one after another, over several orders."""
+    folder = run_folder(spark, "purchase_sequences")
+    return sequences.purchase_sequences(silver_table(spark, data_dir, folder), folder, min_share, min_customers)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str, n: int = recommend.PER_CUSTOMER, horizon: int = recommend.HORIZON) -> DataFrame:
+    """The products each customer is likeliest to buy next, beside whether they did."""
+    return recommend.recommend_products(silver_table(spark, data_dir, run_folder(spark, "product_recommendations")), n, horizon)
+
+
 # The jobs above in plain SQL (DuckDB dialect), each table being a view of its own name.
 
 COUNTRY_AT_ORDER_TIME_SQL = SILVER_CTE + """,
