@@ -1,6 +1,8 @@
 """Text quality by compression: does a text compress better as good text or as bad?
 
-Two Zstandard dictionaries are built, from labelled good and bad texts. A text
+Two Zstandard dictionaries are built, from labelled good and bad texts. Tasks
+train them on whole texts, part by part, and only dictionaries and sizes reach
+the driver. A text
 like the good ones gets smaller with the first, and the difference of the two
 sizes over the larger one says how much. It is taken for each stretch of a
 text, as junk often fills only a part. A logistic curve fitted to the labels
@@ -14,21 +16,26 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm.blocks import documents, fold_of
+from ordertide.llm.blocks import documents, fold_of, slices
 from ordertide.sources.tables import read_table
 
 STRETCH = 1000  # bytes compressed at a time
 LEVEL = 3
-#: Stretches of one text that a dictionary learns from; a longer text gives as many at even steps over its whole length.
-TEXT_STRETCHES = 20
+DICTIONARY = 64 << 10
+#: Bytes of text that one dictionary is trained on. More text gives more dictionaries, from which the final one is trained.
+TRAINED_BYTES = 64 << 20
 #: Labelled rows of each class that a model learns from; more are sampled down by a hash of doc_id.
 SAMPLE_ROWS = 6000
 
 
+_MAGIC = bytes.fromhex("37a430ec")  # starts every trained dictionary
+
+
 class Model(NamedTuple):
     good: bytes
     bad: bytes
@@ -43,12 +50,6 @@ def _stretches(text: str) -> list[bytes]:
     return cut or [b""]
 
 
-def _spread(cut: list[bytes]) -> list[bytes]:
-    """At most TEXT_STRETCHES of a text's stretches, from its first to its last."""
-    n = min(len(cut), TEXT_STRETCHES)
-    return [cut[k * (len(cut) - 1) // max(1, n - 1)] for k in range(n)]
-
-
 class Sizes:
     """Compressed sizes of texts with a good and a bad dictionary."""
 
@@ -68,49 +69,94 @@ class Sizes:
         return 1.0, difference.max(), (a.sum() - b.sum()) / max(a.sum(), b.sum()), np.maximum(0, 0.3 - np.minimum(a, b) / n)[n > 200].max(initial=0)
 
 
-def fit(good: list[str], bad: list[str]) -> Model | None:
-    """Learn from good and bad texts; None where either are too few for a dictionary.
+def _train(some: list[bytes]) -> bytes:
+    """A dictionary of stretches of text; the stretches themselves where they are too few for one."""
+    try:
+        return zstandard.train_dictionary(DICTIONARY, some).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join(some)
+
+
+def partial_dictionaries(texts: DataFrame) -> DataFrame:
+    """quality and dictionary: what each task learns from its texts (text, quality), every TRAINED_BYTES of a class."""
 
-    The dictionaries come from half of the texts and the curve from the other
-    half, as a dictionary flatters the texts it was made from.
-    """
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list[bytes]] = {0: [], 1: []}
+        size = {0: 0, 1: 0}
 
-    def dictionary(some: list[str]) -> bytes:
-        return zstandard.train_dictionary(64 << 10, [s for t in some for s in _spread(_stretches(t))]).as_bytes()
+        def done(quality: int) -> pa.RecordBatch:
+            learned = _train(held[quality])
+            held[quality], size[quality] = [], 0
+            return pa.RecordBatch.from_arrays([pa.array([quality], pa.int32()), pa.array([learned], pa.binary())], ["quality", "dictionary"])
 
-    try:
-        sizes = Sizes(*(pair := (dictionary(good[::2]), dictionary(bad[::2]))))
-    except zstandard.ZstdError:
-        return None
-    x = np.array([sizes.features(t) for t in good[1::2] + bad[1::2]])
-    y = np.repeat([1.0, 0.0], [len(good[1::2]), len(bad[1::2])])
+        for batch in slices(batches):
+            for quality, text in zip(batch.column("quality").to_pylist(), batch.column("text").to_pylist()):
+                for stretch in _stretches(text):
+                    held[quality].append(stretch)
+                    size[quality] += len(stretch)
+                    if size[quality] >= TRAINED_BYTES:
+                        yield done(quality)
+        yield from (done(quality) for quality in held if held[quality])
+
+    return texts.select("quality", "text").mapInArrow(train, "quality int, dictionary binary")
+
+
+def _whole_dictionary(parts: list[bytes]) -> bytes:
+    if len(parts) == 1:
+        return parts[0]
+    return _train([part[k : k + STRETCH] for part in parts for k in range(0, len(part), STRETCH)])
+
+
+def _curve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Weights of the logistic curve that tells good texts (y = 1) by their features, by Newton's method."""
     weights, ridge = np.zeros(x.shape[1]), np.diag([1e-6, 1e-2, 1e-2, 1e-2])
-    for _ in range(30):  # Newton's method
+    for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         weights += np.linalg.solve((x.T * (p * (1 - p) + 1e-9)) @ x + ridge, x.T @ (y - p) - ridge @ weights)
-    return Model(*pair, tuple(weights.tolist()))
+    return weights
 
 
 def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model | None:
     """Fit a model on the texts that ``labels`` (doc_id, quality 0 or 1) marks, ``sample_rows`` of each class at most.
 
     The classes are sampled alike, which keeps rare bad texts in view; the
-    curve is then shifted to their share among all labels.
+    curve is then shifted to their share among all labels. Texts are learned
+    from whole, however long. Half of them make the dictionaries and the other
+    half the curve, as a dictionary flatters the texts it was made from. None
+    where either class has too few texts for a dictionary.
     """
-    labels = labels.select("doc_id", "quality").filter("doc_id is not null and quality in (0, 1)")
+    labels = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).filter("doc_id is not null and quality in (0, 1)")
     count = {r["quality"]: r["count"] for r in labels.groupBy("quality").count().collect()}
     if len(count) < 2:
         return None
     share = F.when(F.col("quality") == 1, min(1.0, sample_rows / count[1])).otherwise(min(1.0, sample_rows / count[0]))
     chosen = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
     # At most about 2 * sample_rows ids, whatever the number of labels.
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").filter("text is not null").orderBy(F.xxhash64("doc_id")).collect()
-    good, bad = ([r["text"] for r in rows if r["quality"] == q] for q in (1, 0))
-    model = fit(good, bad)
-    if model is None:
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").filter("text is not null")
+    first_half = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == 0
+
+    teaching = rows.filter(first_half)
+    parts = (teaching.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TRAINED_BYTES + 1
+    learned = partial_dictionaries(teaching.repartition(parts, "doc_id").sortWithinPartitions("doc_id")).orderBy("dictionary").collect()
+    good, bad = (_whole_dictionary([bytes(r["dictionary"]) for r in learned if r["quality"] == q]) if any(r["quality"] == q for r in learned) else b"" for q in (1, 0))
+    if not (good.startswith(_MAGIC) and bad.startswith(_MAGIC)):
+        return None
+
+    shared = docs.sparkSession.sparkContext.broadcast((good, bad))
+
+    @F.pandas_udf("array<double>")
+    def features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        sizes = Sizes(*shared.value)
+        for some in batches:
+            yield pd.Series([list(sizes.features(t)) for t in some])
+
+    judged = rows.filter(~first_half).select("quality", features("text").alias("x")).collect()
+    y = np.array([float(r["quality"]) for r in judged])
+    if len(set(y.tolist())) < 2:
         return None
-    shift = np.log(count[1] / count[0]) - np.log(len(good) / len(bad))
-    return model._replace(weights=(model.weights[0] + float(shift), *model.weights[1:]))
+    weights = _curve(np.array([r["x"] for r in judged]), y)
+    weights[0] += np.log(count[1] / count[0]) - np.log(y.sum() / (len(y) - y.sum()))
+    return Model(good, bad, tuple(weights.tolist()))
 
 
 def quality_score(spark: SparkSession, model: Model | None, text: str = "text") -> Column:

@@ -3,7 +3,8 @@
 If a text holds an item with at most k edits and the item is cut into k + 1
 pieces, one piece is there unchanged. So one pass over a text finds all pieces
 of all items, and only the places around those hits are compared with the
-item, by bit-parallel edit distance.
+item, by bit-parallel edit distance. Short items allow no edits and count only
+as whole words, in scripts that set words apart.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Callable, Iterator
 import ahocorasick
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from ordertide.sources.tables import read_table
 MATCHES = "doc_id long, item_id long, errors int, start long, end long"
 #: UTF-8 bytes of items that one pass over the documents searches for.
 ITEM_BYTES = 8 << 20
+#: Two characters with no word boundary between them; scripts that write words without gaps have one anywhere.
+_WITHIN_WORD = regex.compile(r"(?V1)[[\p{L}\p{M}\p{N}]--[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]]{2}")
 
 
 def fold(text: str) -> str:
@@ -58,25 +62,31 @@ def edit_scores(pattern: str, text: str, anchored: bool = False) -> Iterator[int
         yield score
 
 
+def _stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether no word goes on across either end of a stretch of ``text``."""
+    return not any(_WITHIN_WORD.match(text, at - 1, at + 1) for at in (start, end) if 0 < at < len(text))
+
+
 class ItemFinder:
     """Finds items (id, text) in texts with at most ``error_rate`` edits a character.
 
-    Items under ``least_chars`` characters are left out, as they would match
-    ordinary prose.
+    Items under ``exact_below`` characters must be there exactly and as whole
+    words, as ordinary prose is only an edit or two away from them.
     """
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float, least_chars: int):
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, exact_below: int):
         self.items = []
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for item_id, text in items:
             pattern = fold(text or "").strip()
-            if len(pattern) < max(1, least_chars):
+            if not pattern:
                 continue
-            budget = int(len(pattern) * error_rate)
+            whole = len(pattern) < exact_below
+            budget = 0 if whole else int(len(pattern) * error_rate)
             cuts = [len(pattern) * k // (budget + 1) for k in range(budget + 2)]
             for a, b in zip(cuts, cuts[1:]):
                 pieces[pattern[a:b]].append((len(self.items), a))
-            self.items.append((item_id, pattern, budget))
+            self.items.append((item_id, pattern, budget, whole))
         self.automaton = ahocorasick.Automaton()
         for piece, places in pieces.items():
             self.automaton.add_word(piece, (len(piece), places))
@@ -88,19 +98,23 @@ class ItemFinder:
         if not self.items:
             return {}
         text = fold(text)
+        best: dict[int, tuple[int, int, int]] = {}
         spans: dict[int, list[list[int]]] = defaultdict(list)
         for end, (length, places) in self.automaton.iter(text):
             for k, offset in places:
-                _, pattern, budget = self.items[k]
+                item_id, pattern, budget, whole = self.items[k]
                 start = end + 1 - length - offset
+                if whole:
+                    if item_id not in best and _stands_alone(text, start, end + 1):
+                        best[item_id] = 0, start, end + 1
+                    continue
                 a, b = max(0, start - budget), start + len(pattern) + budget
                 if spans[k] and a <= spans[k][-1][1] and b >= spans[k][-1][0]:  # hits come in order of their end
                     spans[k][-1] = [min(a, spans[k][-1][0]), max(b, spans[k][-1][1])]
                 else:
                     spans[k].append([a, b])
-        best: dict[int, tuple[int, int, int]] = {}
         for k, places in spans.items():
-            item_id, pattern, budget = self.items[k]
+            item_id, pattern, budget, _ = self.items[k]
             for a, b in places:
                 if match := self._verify(pattern, budget, text, a, b):
                     best[item_id] = min(match, best.get(item_id, match))
@@ -138,21 +152,22 @@ def _holds_no_item(finder: Callable[[], ItemFinder]) -> Callable[[str], Column]:
     return clean
 
 
-def _finder(spark: SparkSession, block: list[tuple[int, str]], error_rate: float, least_chars: int) -> Callable[[], ItemFinder]:
+def _finder(spark: SparkSession, block: list[tuple[int, str]], error_rate: float, exact_below: int) -> Callable[[], ItemFinder]:
     shared = spark.sparkContext.broadcast(block)
-    return lambda: ItemFinder(shared.value, error_rate, least_chars)
+    return lambda: ItemFinder(shared.value, error_rate, exact_below)
 
 
-def find_items(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, least_chars: int = 25) -> DataFrame:
+def find_items(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, exact_below: int = 25) -> DataFrame:
     """Every pair of a document and an item found in it: edits, and start and end of the best match in code points.
 
-    Letter case and the kind of white space don't count as edits. Null texts
-    match nothing. A large set of items is searched for in blocks, each in a
+    Letter case and the kind of white space don't count as edits. Items under
+    ``exact_below`` characters are found only unchanged and as whole words.
+    Null and empty texts and items match nothing. A large set of items is searched for in blocks, each in a
     pass over the documents.
     """
     found = None
     for block in item_blocks(items):
-        finder = _finder(docs.sparkSession, block, error_rate, least_chars)
+        finder = _finder(docs.sparkSession, block, error_rate, exact_below)
 
         def search(batches, finder=finder):
             find = finder().find
@@ -171,10 +186,10 @@ def find_items(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, leas
     return found
 
 
-def without_items(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, least_chars: int = 25) -> DataFrame:
-    """The documents that hold none of the items, with all their columns."""
+def without_items(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, exact_below: int = 25) -> DataFrame:
+    """The documents that hold none of the items, as ``find_items`` finds them, with all their columns."""
     for block in item_blocks(items):
-        docs = docs.filter(_holds_no_item(_finder(docs.sparkSession, block, error_rate, least_chars))("text"))
+        docs = docs.filter(_holds_no_item(_finder(docs.sparkSession, block, error_rate, exact_below))("text"))
     return docs
 
 

@@ -11,7 +11,7 @@ repeats from page to page, are left out.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Container
 from html import unescape
 from typing import NamedTuple
@@ -48,9 +48,11 @@ ASIDE_WORDS = set(
 #: Of those, words for what readers write, which can be longer than the article.
 READER_WORDS = {"comment", "comments", "disqus", "replies"}
 
-
 class Block(NamedTuple):
-    path: tuple[str, ...]
+    """A block of text, the container and the innermost marked element around it."""
+
+    container: int
+    mark: int
     text: str
     linked: int  # characters inside links
 
@@ -63,65 +65,107 @@ class Place(NamedTuple):
     """Where an open element stands."""
 
     tag: str = ""
-    path: tuple[str, ...] = ()
+    container: int = 0
     aside: bool = False
-    marks: tuple[int, ...] = ()  # marked elements around it, itself included
-    articles: tuple[int, ...] = ()  # article and main elements around it, itself included
-
-
-class Mark(NamedTuple):
-    """A form, or an element with an aside's name: what it must hold to be the article's, and the articles around it."""
-
-    share: float
-    articles: tuple[int, ...]
-
-
-def _real_asides(found: list[tuple[Block, tuple[int, ...]]], marks: list[Mark], articles: list[tuple[int, ...]]) -> set[int]:
-    """The marked elements that are asides, and not wrappers of the article or the article itself.
-
-    A wrapper holds most of the page's running text. With an article element
-    elsewhere on the page, it must hold one too. ``articles`` has the marks
-    around each article element.
-    """
-    total, size = sum(b.running for b, _ in found), [0] * len(marks)
-    for b, inside in found:
-        for m in inside:
-            size[m] += b.running
-    asides = set()
-    for m, mark in enumerate(marks):
-        own = any(m in around for around in articles)
-        elsewhere = any(m not in around and k not in mark.articles for k, around in enumerate(articles))
-        if size[m] <= mark.share * total or (elsewhere and not own):
-            asides.add(m)
-    return asides
+    mark: int = -1
+    articles: int = 0  # article and main elements around it, itself included
+
+
+class Containers:
+    """The containers of a page, each with its parent, depth and a key of its path; the first is the page itself."""
+
+    def __init__(self):
+        self.parent, self.depth, self.key, self.article = [0], [0], [0], [False]
+
+    def add(self, parent: int, name: str, classes: list[str]) -> int:
+        label = ".".join([name, *sorted({re.sub(r"\d+", "", c) for c in classes})])
+        self.parent.append(parent)
+        self.depth.append(self.depth[parent] + 1)
+        self.key.append(xxhash.xxh64_intdigest(label, self.key[parent]) >> 1)
+        self.article.append(self.article[parent] or name in ("article", "main"))
+        return len(self.parent) - 1
+
+    def inside(self, path: int) -> list[bool]:
+        """Whether each container is one with the key ``path`` or lies in one."""
+        found = []
+        for key, parent in zip(self.key, self.parent):
+            found.append(key == path or (len(found) > 0 and found[parent]))
+        return found
+
+
+class Marks:
+    """Forms, and elements with an aside's name, each with what it must hold to be the article's."""
+
+    def __init__(self):
+        self.parent: list[int] = []
+        self.share: list[float] = []
+        self.around: list[int] = []  # articles around each
+        self.within: list[int] = []  # articles in each
+        self.articles = 0
+
+    def add(self, parent: int, share: float, articles: int) -> int:
+        self.parent.append(parent)
+        self.share.append(share)
+        self.around.append(articles)
+        self.within.append(0)
+        return len(self.parent) - 1
+
+    def add_article(self, mark: int) -> None:
+        self.articles += 1
+        if mark >= 0:
+            self.within[mark] += 1
+
+    def asides(self, found: list[Block]) -> list[bool]:
+        """Which of them lie in an aside, and not only in wrappers of the article or the article itself.
+
+        A wrapper holds most of the page's running text. With an article
+        element elsewhere on the page, it must hold one too.
+        """
+        size, within = [0] * len(self.parent), list(self.within)
+        for b in found:
+            if b.mark >= 0:
+                size[b.mark] += b.running
+        for m in range(len(size) - 1, -1, -1):  # an element comes after those around it
+            if self.parent[m] >= 0:
+                size[self.parent[m]] += size[m]
+                within[self.parent[m]] += within[m]
+        total, asides = sum(b.running for b in found), []
+        for m, parent in enumerate(self.parent):
+            elsewhere = self.articles - within[m] - self.around[m] > 0
+            aside = size[m] <= self.share[m] * total or (elsewhere and not within[m])
+            asides.append(aside or (parent >= 0 and asides[parent]))
+        return asides
 
 
 def _classes(attributes: str) -> list[str]:
     return [a or b or c for a, b, c in _CLASSES.findall(attributes)] if "=" in attributes else []
 
 
-def blocks(html: str) -> list[Block]:
-    """The text blocks of a page outside menus, adverts and other asides, each with its container's path.
+def read_page(html: str) -> tuple[list[Block], Containers]:
+    """The text blocks of a page outside menus, adverts and other asides, and the page's containers.
 
     Takes broken markup as it comes: a closing tag closes the nearest open
     element of its name, an unclosed comment or tag at the end is left out.
+    Reads forward once, however deep elements lie in each other.
     """
-    found: list[tuple[Block, tuple[int, ...]]] = []
-    stack, marked, articles = [Place()], [], []
+    found: list[Block] = []
+    containers, marks = Containers(), Marks()
+    stack, opened = [Place()], Counter()
     parts: list[str] = []
     linked, in_link, at = 0, 0, 0
+    last = html.rfind(">") + 1  # no tag ends beyond it
 
     def end_block():
         nonlocal linked
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             if text and not stack[-1].aside:
-                found.append((Block(stack[-1].path, text, linked), stack[-1].marks))
+                found.append(Block(stack[-1].container, stack[-1].mark, text, linked))
             parts.clear()
         linked = 0
 
     while True:
-        tag = _MARKUP.search(html, at)
+        tag = _MARKUP.search(html, at, last) if at < last else None
         text = html[at : tag.start() if tag else len(html)]
         if not tag:
             text = _CUT_TAG.sub("", text)
@@ -133,11 +177,13 @@ def blocks(html: str) -> list[Block]:
         at = tag.end()
         closing, name, attributes = tag.groups()
         if name is None:
+            if at == last and html.startswith("<!--", tag.start()) and not html.endswith("-->", tag.start() + 4, at):
+                at = last = len(html)  # an unclosed comment
             continue
         name = name.lower()
         if name in RAW:
             if not closing and not attributes.endswith("/"):
-                end = re.compile(f"</{name}[^>]*>", re.I).search(html, at)
+                end = re.compile(f"</{name}[^>]*>", re.I).search(html, at, last)
                 at = end.end() if end else len(html)
         elif name == "br":
             parts.append(" ")
@@ -147,56 +193,65 @@ def blocks(html: str) -> list[Block]:
             end_block()
             in_link = 0
             if closing:
-                for k in range(len(stack) - 1, 0, -1):
-                    if stack[k].tag == name:
-                        del stack[k:]
+                while opened[name]:
+                    tag_closed = stack.pop().tag
+                    opened[tag_closed] -= 1
+                    if tag_closed == name:
                         break
             elif name in CONTAINERS or name in LEFT_OUT or name == "form" or "=" in attributes:
-                _, path, aside, marks, around = stack[-1]
+                _, container, aside, mark, articles = stack[-1]
                 names = _classes(attributes)
-                aside = aside or (name in LEFT_OUT and not (name == "header" and {"article", "main"} & {p.split(".")[0] for p in path}))
+                aside = aside or (name in LEFT_OUT and not (name == "header" and containers.article[container]))
                 words = {w.lower() for n in names for w in _NAMES.findall(n)} & ASIDE_WORDS if name != "body" else set()
                 if (words or name == "form") and name not in VOID and not aside:
-                    marks = (*marks, len(marked))
-                    marked.append(Mark(0.9 if words & READER_WORDS else 0.5, around))
+                    mark = marks.add(mark, 0.9 if words & READER_WORDS else 0.5, articles)
                 if name in ("article", "main") and not aside:
-                    around = (*around, len(articles))
-                    articles.append(marks)
+                    articles += 1
+                    marks.add_article(mark)
                 if name in CONTAINERS:
-                    path = (*path, ".".join([name, *sorted({re.sub(r"\d+", "", c) for n in names for c in n.split()})]))
+                    container = containers.add(container, name, [c for n in names for c in n.split()])
                 if name not in VOID:
-                    stack.append(Place(name, path, aside, marks, around))
+                    stack.append(Place(name, container, aside, mark, articles))
+                    opened[name] += 1
     end_block()
-    asides = _real_asides(found, marked, articles) if marked else set()
-    return [b for b, inside in found if asides.isdisjoint(inside)]
+    asides = marks.asides(found)
+    return [b for b in found if b.mark < 0 or not asides[b.mark]], containers
 
 
-def votes(found: list[Block]) -> dict[tuple[str, ...], float]:
-    """The share of a page's running text (text less its links) that each container path holds, () being the page."""
-    size: dict[tuple[str, ...], float] = defaultdict(float)
-    for b in found:
-        for k in range(len(b.path) + 1):
-            size[b.path[:k]] += b.running
-    total = size.get((), 0)
-    return {path: n / total for path, n in size.items()} if total else {}
+def blocks(html: str) -> list[Block]:
+    """The text blocks of a page outside asides."""
+    return read_page(html)[0]
 
 
-def _inside(block: Block, container: tuple[str, ...]) -> bool:
-    return block.path[: len(container)] == container
+def votes(found: list[Block], containers: Containers) -> dict[tuple[int, int], float]:
+    """The share of a page's running text (text less its links) that each container path (depth, key) holds, (0, 0) being the page."""
+    size = [0] * len(containers.parent)
+    for b in found:
+        size[b.container] += b.running
+    for k in range(len(size) - 1, 0, -1):  # a container comes after those around it
+        size[containers.parent[k]] += size[k]
+    shares: dict[tuple[int, int], float] = defaultdict(float)
+    if size[0]:
+        for path, n in zip(zip(containers.depth, containers.key), size):
+            if n:
+                shares[path] += n / size[0]
+    return shares
 
 
 def _text_key(text: str) -> int:
     return xxhash.xxh64_intdigest(text) >> 1
 
 
-def article(found: list[Block], winner: tuple[str, ...] | None, repeated: Container[int] = ()) -> str:
+def article(html: str, winner: int | None, repeated: Container[int] = ()) -> str:
     """The blocks inside the winning container, and running text outside it that isn't ``repeated`` (keys) on the host.
 
     All blocks where the page has no such container.
     """
-    if not winner or not any(_inside(b, winner) for b in found):
+    found, containers = read_page(html)
+    inside = containers.inside(winner) if winner else []
+    if not any(inside[b.container] for b in found if inside):
         return "\n".join(b.text for b in found)
-    return "\n".join(b.text for b in found if _inside(b, winner) or (b.running > b.linked and _text_key(b.text) not in repeated))
+    return "\n".join(b.text for b in found if inside[b.container] or (b.running > b.linked and _text_key(b.text) not in repeated))
 
 
 def host_paths(pages: DataFrame, agreement: float = 0.7, repeats: float = 0.2) -> DataFrame:
@@ -208,26 +263,27 @@ def host_paths(pages: DataFrame, agreement: float = 0.7, repeats: float = 0.2) -
 
     def vote(batches):
         for batch in slices(batches, "html"):
-            total: dict[tuple[str, str | None, int | None], float] = defaultdict(float)
+            total: dict[tuple[str, int | None, int | None, int | None], float] = defaultdict(float)
             for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-                found = blocks(html)
-                shares = votes(found)
+                found, containers = read_page(html)
+                shares = votes(found, containers)
                 for path, share in shares.items():
-                    total[host, "/".join(path), None] += share
-                main = max((p for p, share in shares.items() if share >= agreement), key=len, default=())
-                for key in {_text_key(b.text) for b in found if not _inside(b, main)}:
-                    total[host, None, key] += 1
+                    total[host, *path, None] += share
+                _, main = max((p for p, share in shares.items() if share >= agreement), default=(0, 0))
+                inside = containers.inside(main)
+                for key in {_text_key(b.text) for b in found if not inside[b.container]}:
+                    total[host, None, None, key] += 1
             if total:
-                hosts, paths, keys = zip(*total)
-                columns = [pa.array(hosts), pa.array(paths, pa.string()), pa.array(keys, pa.int64()), pa.array(list(total.values()))]
-                yield pa.RecordBatch.from_arrays(columns, ["host", "path", "text_key", "votes"])
-
-    cast = pages.filter("host != ''").select("host", "html").mapInArrow(vote, "host string, path string, text_key long, votes double")
-    cast = cast.groupBy("host", "path", "text_key").agg(F.sum("votes").alias("votes"))
-    # The empty path has one vote from every page with text.
-    rank = F.when(F.col("path").isNotNull(), F.struct(F.size(F.split("path", "/")), F.round("votes", 6), "path"))
-    best = cast.filter("path = ''").select("host", F.col("votes").alias("pages"))
-    wins = (F.col("votes") >= agreement * F.col("pages")) & (F.col("path") != "")
+                hosts, *numbers = zip(*total)
+                columns = [pa.array(hosts), *[pa.array(n, pa.int64()) for n in numbers], pa.array(list(total.values()))]
+                yield pa.RecordBatch.from_arrays(columns, ["host", "depth", "path", "text_key", "votes"])
+
+    cast = pages.filter("host != ''").select("host", "html").mapInArrow(vote, "host string, depth long, path long, text_key long, votes double")
+    cast = cast.groupBy("host", "depth", "path", "text_key").agg(F.sum("votes").alias("votes"))
+    # The page itself has one vote from every page with text.
+    rank = F.when(F.col("path").isNotNull(), F.struct("depth", F.round("votes", 6), "path"))
+    best = cast.filter("depth = 0").select("host", F.col("votes").alias("pages"))
+    wins = (F.col("votes") >= agreement * F.col("pages")) & (F.col("depth") > 0)
     again = F.col("text_key").isNotNull() & (F.col("votes") >= F.greatest(F.lit(3.0), repeats * F.col("pages")))
     return (
         cast.join(best, "host").filter(F.coalesce(wins, F.lit(False)) | again)
@@ -245,13 +301,12 @@ def extract(pages: DataFrame, folder: str) -> DataFrame:
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), F.coalesce(host, F.lit("")).alias("host"))
     host_paths(pages).write.parquet(f"{folder}/paths")
-    paths = pages.sparkSession.read.schema("host string, path string, repeated array<long>").parquet(f"{folder}/paths")
+    paths = pages.sparkSession.read.schema("host string, path long, repeated array<long>").parquet(f"{folder}/paths")
 
     def read(batches):
         for batch in slices(batches, "html"):
-            wanted = [tuple(p.split("/")) if p else None for p in batch.column("path").to_pylist()]
             repeated = [set(r or ()) for r in batch.column("repeated").to_pylist()]
-            text = [article(blocks(html), *of_host) for html, *of_host in zip(batch.column("html").to_pylist(), wanted, repeated)]
+            text = [article(*page) for page in zip(batch.column("html").to_pylist(), batch.column("path").to_pylist(), repeated)]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(text, pa.string())], ["page_id", "url", "text"])
 
     joined = pages.join(paths, "host", "left").select("page_id", "url", "html", "path", "repeated")

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm.blocks import GAP_CHARS, WORD_GAP, documents
+from ordertide.llm.blocks import GAP_CHARS, WORD_GAP, documents, kept
 from ordertide.session import run_folder
 from ordertide.sources.tables import read_table
 
@@ -173,11 +173,12 @@ def _prune(rows: DataFrame, rule: Rule) -> tuple[Rule, int, int]:
     return heads[k], counts[2 * k], counts[2 * k + 1]
 
 
-def learn_rules(labelled: DataFrame, most_rules: int = 8, most_conditions: int = 3, least_precision: float = 0.9) -> list[Rule]:
+def learn_rules(labelled: DataFrame, most_rules: int = 8, most_conditions: int = 3, least_precision: float = 0.9, least_bad: int = 5) -> list[Rule]:
     """Rules that pick out bad texts from rows with the features, doc_id and a boolean ``bad``.
 
     A third of the rows, by a hash of doc_id, prunes. Learning stops at a rule
-    that is right less often than ``least_precision`` there. Without rows of
+    that finds fewer than ``least_bad`` bad rows there, or is right less often
+    than ``least_precision``. Without rows of
     both kinds there are no rules.
     """
     names = list(features())
@@ -196,7 +197,7 @@ def learn_rules(labelled: DataFrame, most_rules: int = 8, most_conditions: int =
         if not rule:
             break
         rule, bad, good = _prune(rest.filter("prunes"), rule)
-        if not bad or bad < least_precision * (bad + good):
+        if bad < max(1, least_bad) or bad < least_precision * (bad + good):
             break
         rules.append(rule)
         rest = rest.filter(~_covers(rule))
@@ -222,20 +223,39 @@ def labelled_rows(stats: DataFrame, labels: DataFrame) -> DataFrame:
     return with_features(stats.filter(~base_failed()).join(marks, "doc_id")).select("doc_id", "bad", *features())
 
 
+def _learn(stats: DataFrame, labels: DataFrame, folder: str) -> list[Rule]:
+    labelled_rows(stats, labels).write.parquet(f"{folder}/labelled")
+    return learn_rules(stats.sparkSession.read.parquet(f"{folder}/labelled"))
+
+
 def learn_from(docs: DataFrame, labels: DataFrame, folder: str) -> tuple[DataFrame, list[Rule]]:
     """Measure all texts once, written under ``folder``, and learn rules from those that ``labels`` marks."""
-    spark = docs.sparkSession
-    measured(docs).write.parquet(f"{folder}/measures")
-    stats = spark.read.parquet(f"{folder}/measures")
-    labelled_rows(stats, labels).write.parquet(f"{folder}/labelled")
-    return stats, learn_rules(spark.read.parquet(f"{folder}/labelled"))
+    stats = kept(measured(docs), f"{folder}/measures")
+    return stats, _learn(stats, labels, folder)
+
+
+def _with_measures(docs: DataFrame) -> DataFrame:
+    """Each document as one column, so that its names clash with none, beside the counts of its text."""
+    return docs.select(F.struct("*").alias("_doc"), measures(F.col("text")).alias("_m")).select("_doc", "_m.*")
+
+
+def _passed(rows: DataFrame, names: list[str], rules: list[Rule]) -> DataFrame:
+    return with_features(rows).filter(verdict(rules)).select(*[F.col("_doc")[n].alias(n) for n in names])
 
 
 def passing(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     """The documents that the rules keep, with all their columns."""
-    names = docs.columns
-    rows = docs.select(F.struct("*").alias("_doc"), measures(F.col("text")).alias("_m")).select("_doc", "_m.*")
-    return with_features(rows).filter(verdict(rules)).select(*[F.col("_doc")[n].alias(n) for n in names])
+    return _passed(_with_measures(docs), docs.columns, rules)
+
+
+def without_junk(docs: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
+    """The documents that pass rules learned from ``labels``; null and empty texts fail.
+
+    Measuring takes most of the time, so the documents are written under
+    ``folder`` with their counts, once for learning and judging.
+    """
+    rows = kept(_with_measures(docs), f"{folder}/measures")
+    return _passed(rows, docs.columns, _learn(rows.withColumn("doc_id", F.col("_doc.doc_id")).drop("_doc"), labels, folder))
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

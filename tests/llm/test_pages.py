@@ -3,13 +3,15 @@
 import base64
 import hashlib
 import struct
+import time
 from pathlib import Path
 
 import pytest
 import zstandard
 
-from ordertide.llm.page_text import blocks, extract
+from ordertide.llm.page_text import blocks, extract, read_page, votes
 from ordertide.llm.warc import DICTIONARY_FRAME, WarcError, parse_record, read_archive, read_archives, write_archives
+from samples import prose
 
 # Pages and addresses are made up for these tests.
 PAGE = """<!doctype html><html><head><title>t</title><style>p {{}}</style></head><body><nav class="menu"><a href="/">Home</a></nav>
@@ -88,3 +90,20 @@ def test_title_and_lead_beside_the_body_stay(spark, tmp_path):
     some = [(f"http://a.test/{n}", page.format(n=n, body=body)) for n in range(8)]
     found = extract(page_table(spark, some), str(tmp_path / "text")).orderBy("page_id").collect()
     assert [r["text"] for r in found] == [f"Title {n}\nLead {n}\n{body.strip()}" for n in range(8)]
+
+
+def test_class_names_with_slashes(spark, tmp_path):
+    """Utility classes such as w-1/2 are class names like any other."""
+    body = lambda k: f"<p>{prose(k, 60)}</p>"
+    page = lambda k: f'<body><div class="w-1/2"><a href="/">Home</a> <a href="/b">News</a></div><div class="md:w-2/3 p-4">{body(k)}</div><div class="w-1/3">All rights reserved, every one.</div></body>'
+    pages = spark.createDataFrame([(k, "https://news.test/a", page(k)) for k in range(12)], "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in extract(pages, str(tmp_path / "pages")).collect()} == {k: prose(k, 60) for k in range(12)}
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<div>", "<div class=ad>", '<div class="a1">x', "</p><div>", "<article id=main>y", "<!-- ", "<script", "<p x='", "&lt;<b>"])
+def test_broken_pages_take_linear_time(piece):
+    """Five megabytes of made-up broken markup are read in seconds."""
+    html = "<p>Start.</p>" + piece * (5_000_000 // len(piece)) + "</p>" * 1000
+    start = time.perf_counter()
+    votes(*read_page(html))
+    assert time.perf_counter() - start < 30

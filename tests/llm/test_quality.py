@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from ordertide.llm import compression_quality, quality_rules
@@ -66,8 +67,19 @@ def test_too_few_labels_give_no_model(spark):
     assert {r["score"] for r in scored.collect()} == {1.0}
 
 
-def test_dictionaries_learn_from_the_end_of_long_texts():
+@pytest.mark.parametrize("trained_bytes", [compression_quality.TRAINED_BYTES, 200_000])
+def test_dictionaries_learn_from_the_end_of_long_texts(spark, monkeypatch, trained_bytes):
+    monkeypatch.setattr(compression_quality, "TRAINED_BYTES", trained_bytes)  # the smaller one gives several dictionaries to combine
     junk = "win a free prize now! "  # made up for this test
     story = lambda k: prose(k, 6000)[:24_000].ljust(24_000, ".")
-    model = compression_quality.fit([story(k) for k in range(20)], [story(k) + junk * 700 for k in range(20, 40)])
+    docs = document_table(spark, [story(k) + junk * 700 * (k % 2) for k in range(80)])
+    model = compression_quality.learn(docs, docs.select("doc_id", (1 - F.col("doc_id") % 2).alias("quality")))
     assert junk.encode() in model.bad and junk.encode() not in model.good
+
+
+def test_documents_are_measured_once_for_learning_and_judging(spark, tmp_path):
+    docs, labels = labelled(spark)
+    _, rules = quality_rules.learn_from(docs, labels, str(tmp_path / "rules"))
+    apart = quality_rules.without_junk(docs, labels, str(tmp_path / "together"))
+    assert apart.columns == docs.columns
+    assert sorted(apart.collect()) == sorted(quality_rules.passing(docs, rules).collect())

@@ -70,8 +70,8 @@ def test_items_are_found_within_their_budget(spark):
     near = item[:place] + item[place + 3 :]  # three edits
     far = "".join("#" if k % 8 == 0 else c for k, c in enumerate(item))
     some = [f"{prose(1)} {item} {prose(2)}", f"{prose(3)}\n{near.upper()}", f"{far} {prose(4)}", other.replace(" ", "\n"), f"{item} {other} {item}", *ODD_TEXTS]
-    # Item 3 is too short to search for; items may be null or repeated.
-    items = spark.createDataFrame([(1, item), (2, other), (2, other), (3, "ba"), (4, None), (5, ""), (None, item)], "item_id long, text string")
+    # Items may be null or repeated. Item 3 is short, so it must be a word by itself.
+    items = spark.createDataFrame([(1, item), (2, other), (2, other), (3, "Sing"), (4, None), (5, ""), (None, item)], "item_id long, text string")
     docs = document_table(spark, some)
     found = {(r["doc_id"], r["item_id"]): r for r in find_items(docs, items).collect()}
     assert {k: r["errors"] for k, r in found.items()} == {(0, 1): 0, (1, 1): 3, (3, 2): 0, (4, 1): 0, (4, 2): 0}
@@ -79,3 +79,28 @@ def test_items_are_found_within_their_budget(spark):
     kept = without_items(docs, items)
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == [2, *range(5, len(some))]
+
+
+def test_items_of_any_length_are_found(spark):
+    """Exact copies of items of 1 to 200 characters, against plain search at word boundaries."""
+    draw = random.Random(9)
+    # Made up; Chinese and Thai write words without gaps between them.
+    scripts = ["abc de", "\u7b54\u6848\u662f\u4ec0\u4e48", "\u0e01\u0e02\u0e04", "\u00e9\u00df7-"]
+    items = [(k, "".join(draw.choices(scripts[k % 4], k=1 + k * 5))) for k in range(40)]
+    items = [(k, t) for k, t in items if t.strip()]
+    around = [("", ""), (" ", " "), ("x", ""), ("", "y"), ("(", ")"), ("\u7b54", "\u7b54")]
+    some = [a + t + b for _, t in items for a, b in around] + [t.upper() for _, t in items]
+    found = {(r["doc_id"], r["item_id"]) for r in find_items(document_table(spark, some), spark.createDataFrame(items, "item_id long, text string")).collect() if r["errors"] == 0}
+
+    def joined(a, b):
+        gapless = lambda c: "\u0e00" <= c <= "\u0e7f" or "\u4e00" <= c <= "\u9fff"
+        return a.isalnum() and b.isalnum() and not gapless(a) and not gapless(b)
+
+    def holds(text, item):
+        text, item = text.lower(), item.lower().strip()
+        if len(item) >= 25:
+            return item in text
+        starts = [k for k in range(len(text)) if text.startswith(item, k)]
+        return any(not (k and joined(text[k - 1], text[k])) and not (k + len(item) < len(text) and joined(text[k + len(item) - 1], text[k + len(item)])) for k in starts)
+
+    assert found == {(d, k) for d, text in enumerate(some) for k, item in items if holds(text, item)}
