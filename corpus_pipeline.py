@@ -21,13 +21,12 @@ END_ID = 1
 
 
 def drop_junk_by_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents that pass the rules learned from the labels table."""
-    _, rules = quality_rules.learn_from(docs, read_table(spark, data_dir, "labels"), run_folder(spark, "pipeline_rules"))
-    return quality_rules.passing(docs, rules)
+    """Keep documents that pass the rules learned from the labels table. Null and empty texts fail them."""
+    return quality_rules.without_junk(docs, read_table(spark, data_dir, "labels"), run_folder(spark, "pipeline_rules"))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents that compress like good text.
+    """Keep documents that compress like good text; an empty one is scored like any other.
 
     The model learns from the whole documents table: most texts labelled bad
     have left ``docs`` by now.
@@ -37,17 +36,17 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates, and every one without words."""
     return near_duplicates.without_near_duplicates(docs, run_folder(spark, "pipeline_near_duplicates"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents that hold no benchmark item."""
+    """Keep documents that hold no benchmark item; null and empty texts hold none."""
     return contamination.without_items(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents' tokens into sequences that all hold the same mixture of sources."""
+    """Pack the documents' tokens into sequences that all hold the same mixture of sources; an empty text has its end token alone."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     packed = packing.pack(docs, run_folder(spark, "pipeline_packing"), tokenizer, END_ID)
     return packed.withColumn("ids_crc32", F.crc32("ids"))
