@@ -1,11 +1,13 @@
-"""Near-duplicate documents: Jaccard similarity of word shingles, found with a MinHash LSH forest.
+"""Near-duplicate documents: Jaccard similarity of word shingles, found by shared MinHash prefixes.
 
 1. Every text becomes its set of five-word shingles. Texts with the same set
    are copies and go on as one.
-2. A forest of prefix tries holds the sets. A tree's label is a row of minimum
-   hashes, and two sets meet in a tree where their labels share a prefix. The
-   prefix starts at full length and is shortened until a pair at the similarity
-   asked for meets in some tree with the target recall.
+2. Each set has a label in every one of several trees, a row of minimum hashes,
+   and two sets meet in a tree where their labels share a prefix. A forest that
+   shortens prefixes by the matches it has found would stop early where most
+   matches are close, and miss pairs just above the limit. So the prefix is
+   shortened beforehand, until a pair exactly at the limit meets with the
+   target recall, and is the same for all sets.
 3. Sets that meet, directly or over others, form a candidate group. All pairs
    inside a group are compared exactly, in blocks of bounded size that are
    dealt over tasks. Only counts and a spanning forest of the links leave a

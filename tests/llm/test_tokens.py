@@ -1,6 +1,7 @@
 """Token shards, counts and packing against the tokenizer libraries on whole texts."""
 
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ordertide.llm.blocks import texts
-from ordertide.llm.packing import pack, served
+from ordertide.llm.packing import pack, pieces, served
 from ordertide.llm.token_counts import count_tokens
 from ordertide.llm.token_shards import EliasFano, shard_documents, write_shards
 from samples import ODD_TEXTS, document_table, prose, tokenizer_file
@@ -93,3 +94,29 @@ def test_queues_of_any_size_are_served_in_order_and_in_full():
         assert abs(own - position * (n / totals.sum())).max() < 2
         ahead = before + own
     assert (ahead == position).all()
+
+
+@pytest.mark.parametrize("turn", [1, 2, 50])
+def test_turns_serve_every_token_once_and_near_its_share(turn):
+    totals, window = np.array([1, 9_000, 3, 4_000, 700, 1, 20, 900]), 100
+    position = np.arange(totals.sum() + 1)
+    every = np.array([served(position, queue, totals, turn)[1] for queue in range(len(totals))])
+    assert (every.sum(axis=0) == position).all() and (np.diff(every, axis=1) >= 0).all() and (every[:, -1] == totals).all()
+    assert np.abs(every - totals[:, None] * position / totals.sum()).max() <= 4 * turn + 1
+    used = np.zeros(totals.sum(), int)
+    for queue, n in enumerate(totals):
+        for a, b in ((0, n // 3), (n // 3, n)):
+            if a < b:
+                ends, _, at, offset = pieces(np.unique([a, (a + b) // 2, b]), queue, totals, window, turn)
+                for size, first in zip(np.diff(ends), at * window + offset):
+                    used[first : first + size] += 1
+    assert (used == 1).all()
+
+
+def test_a_small_source_takes_little_memory_in_a_huge_corpus():
+    totals = np.array([150 * 10**9, 1_000, 50 * 10**9])
+    tracemalloc.start()
+    ends, doc, window, offset = pieces(np.array([0, 400, 1_000]), 1, totals, 2048, 256)
+    assert tracemalloc.get_traced_memory()[1] < 10**6
+    tracemalloc.stop()
+    assert ends[0] == 0 and ends[-1] == 1_000 and set(doc) == {0, 1} and (offset < 2048).all() and (np.diff(window) >= 0).all()
