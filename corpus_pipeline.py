@@ -48,7 +48,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack the documents' tokens into sequences that all hold the same mixture of sources; an empty text has its end token alone."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    packed = packing.pack(docs, run_folder(spark, "pipeline_packing"), tokenizer, END_ID)
+    packed = packing.pack(docs, run_folder(spark, "pipeline_packing"), tokenizer, END_ID, turn=packing.TURN)
     return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
