@@ -4,6 +4,10 @@ An archive starts with a skippable frame that holds the dictionary its
 records are compressed with. Every record is a frame of its own, so a reader
 takes them one at a time and can start at any of them. Reading checks each
 record's headers, lengths and payload digest.
+
+Archives of other writers are read as well: responses and revisits are
+returned, all other records (warcinfo, request, metadata and so on) are
+skipped, and chunked responses are put together.
 """
 
 from __future__ import annotations
@@ -31,7 +35,8 @@ DICTIONARY_FRAME = 0x184D2A5D
 _FRAME = "<II"  # magic number and length
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE_URN = "urn:page:"
-RECORDS = "page_id long, url string, record_type string, payload binary, payload_bytes long, payload_digest string, refers_to long"
+RECORDS = "record_id string, page_id long, url string, record_type string, payload binary, payload_bytes long, payload_digest string, refers_to long"
+_ZSTD_MAGIC = bytes.fromhex("28b52ffd")
 
 
 class WarcError(ValueError):
@@ -61,40 +66,79 @@ def format_record(page_id: int, url: str | None, payload: bytes, refers_to: int
     return f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n"
 
 
-def _fields(head: bytes, first: bytes) -> dict[str, str]:
+def _fields(head: bytes, first: bytes, strict: bool = True) -> dict[str, str]:
+    """Header fields by lower-case name. What servers sent may be malformed, so only a record's own header is ``strict``."""
     start, *lines = head.split(b"\r\n")
     if not start.startswith(first):
         raise WarcError(f"{start[:40]!r} where {first.decode()} should be")
-    pairs = [x.decode("utf-8").partition(":") for x in lines]
-    if any(not sep for _, sep, _ in pairs):
+    pairs = [x.decode("utf-8", "strict" if strict else "replace").partition(":") for x in lines]
+    if strict and any(not sep for _, sep, _ in pairs):
         raise WarcError("a header line without a colon")
-    return {k.lower(): v.strip() for k, _, v in pairs}
+    return {k.strip().lower(): v.strip() for k, sep, v in pairs if sep}
+
+
+def _joined_chunks(body: bytes) -> bytes | None:
+    """The payload of a chunked body; None where it isn't one, as some writers join chunks but keep the header."""
+    parts, at = [], 0
+    while True:
+        end = body.find(b"\r\n", at)
+        try:
+            size = int(body[at:end].partition(b";")[0], 16) if end >= 0 else -1
+        except ValueError:
+            return None
+        if size < 0 or end + 2 + size > len(body):
+            return None
+        if size == 0:
+            return b"".join(parts)
+        parts.append(body[end + 2 : end + 2 + size])
+        at = end + 4 + size
+
+
+def _page_of(record: str | None) -> int | None:
+    """The page_id in the id of a record that this module wrote."""
+    number = (record or "").strip("<>").removeprefix(PAGE_URN)
+    return int(number) if number.isdecimal() else None
 
 
-def parse_record(data: bytes) -> dict:
-    """Read one record back; raises WarcError where its headers, lengths or digest don't hold."""
+def parse_record(data: bytes) -> dict | None:
+    """Read one record back, None for one that is neither response nor revisit.
+
+    Raises WarcError where headers, lengths or digest don't hold. A digest by
+    another hash than SHA-1 isn't compared, and a missing one is worked out.
+    """
     head, gap, rest = data.partition(b"\r\n\r\n")
     fields = _fields(head, b"WARC/1.")
     try:
         length, kind, record = int(fields["content-length"]), fields["warc-type"], fields["warc-record-id"]
-        if not gap or rest[length:] != b"\r\n\r\n":
-            raise WarcError(f"{record}: its block doesn't have the {length} bytes stated")
-        http, _, payload = rest[:length].partition(b"\r\n\r\n")
-        stated = int(_fields(http, b"HTTP/1.")["content-length"])
-        digest = fields["warc-payload-digest"].removeprefix("sha1:")
-        refers_to = int(fields["warc-refers-to"].strip("<>").removeprefix(PAGE_URN)) if kind == "revisit" else None
     except KeyError as missing:
         raise WarcError(f"a record without {missing}") from None
-    if kind == "response" and (len(payload) != stated or payload_digest(payload) != digest):
-        raise WarcError(f"{record}: its payload doesn't match the length or digest stated")
+    if not gap or rest[length:] != b"\r\n\r\n":
+        raise WarcError(f"{record}: its block doesn't have the {length} bytes stated")
+    if kind not in ("response", "revisit") or not fields.get("content-type", "application/http").startswith("application/http"):
+        return None
+    http, _, body = rest[:length].partition(b"\r\n\r\n")
+    sent = _fields(http, b"HTTP/", strict=False) if http or kind == "response" else {}
+    stated = int(sent["content-length"]) if sent.get("content-length", "").isdecimal() else None
+    chunked = "chunked" in sent.get("transfer-encoding", "").lower()
+    payload = _joined_chunks(body) if chunked else None
+    payload = body if payload is None else payload
+    method, _, digest = fields.get("warc-payload-digest", "").rpartition(":")
+    if kind == "response":
+        own = payload_digest(payload)
+        # Writers differ in whether a chunked payload's digest is taken before or after joining.
+        same = method != "sha1" or digest == own or (chunked and digest == payload_digest(body))
+        if not same or (stated not in (None, len(payload)) and not chunked and "warc-truncated" not in fields):
+            raise WarcError(f"{record}: its payload doesn't match the length or digest stated")
+        digest = own
     return {
-        "page_id": int(record.strip("<>").removeprefix(PAGE_URN)),
+        "record_id": record.strip("<>"),
+        "page_id": _page_of(record),
         "url": fields.get("warc-target-uri"),
         "record_type": kind,
         "payload": payload if kind == "response" else None,
-        "payload_bytes": stated,
-        "payload_digest": digest,
-        "refers_to": refers_to,
+        "payload_bytes": len(payload) if kind == "response" else stated,
+        "payload_digest": digest or None,
+        "refers_to": _page_of(fields.get("warc-refers-to")),
     }
 
 
@@ -117,6 +161,8 @@ def read_archive(path: str) -> Iterator[dict]:
                 body = f.read(length)
                 if len(body) != length:
                     raise WarcError(f"{path}: its dictionary is cut short")
+                if body.startswith(_ZSTD_MAGIC):  # the dictionary may be compressed itself
+                    body = zstandard.ZstdDecompressor().decompressobj().decompress(body)
                 dictionary, data = zstandard.ZstdCompressionDict(body), b""
         reader = zstandard.ZstdDecompressor(dict_data=dictionary) if dictionary else zstandard.ZstdDecompressor()
         while data or (data := f.read(1 << 16)):
@@ -127,7 +173,8 @@ def read_archive(path: str) -> Iterator[dict]:
                 parts.append(frame.decompress(data))
                 data = b""
             data = frame.unused_data
-            yield parse_record(b"".join(parts))
+            if record := parse_record(b"".join(parts)):
+                yield record
 
 
 def repeated_payloads(pages: DataFrame, least_bytes: int) -> DataFrame:
@@ -179,10 +226,14 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
 
 
 def read_archives(paths: DataFrame) -> DataFrame:
-    """All records of the archives in column ``path``: payload is null for revisits, the rest describes the full payload."""
+    """All responses and revisits of the archives in column ``path``.
+
+    payload is null for revisits, the rest describes the full payload. page_id
+    and refers_to are null for records of other writers.
+    """
 
     def read(batches):
-        schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("payload", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("refers_to", pa.int64())])
+        schema = pa.schema([("record_id", pa.string()), ("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("payload", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("refers_to", pa.int64())])
         for batch in batches:
             for path in batch.column("path").to_pylist():
                 some, size = [], 0

@@ -61,6 +61,37 @@ def test_a_record_can_be_read_by_itself_with_the_dictionary_in_front(spark, tmp_
     assert parse_record(first)["record_type"] == "response" and reader.unused_data
 
 
+def foreign_record(kind, block, **more):
+    """A made-up record as other archive writers lay it out."""
+    head = {"WARC-Type": kind, "WARC-Record-ID": "<urn:uuid:1-2>", **{k.replace("_", "-"): v for k, v in more.items()}, "Content-Length": len(block)}
+    return b"WARC/1.0\r\n" + "".join(f"{k}: {v}\r\n" for k, v in head.items()).encode() + b"\r\n" + block + b"\r\n\r\n"
+
+
+@pytest.mark.parametrize("packed", [False, True])
+def test_archives_of_other_writers(tmp_path, packed):
+    http = "application/http; msgtype=response"
+    records = [
+        foreign_record("warcinfo", b"software: test\r\n", Content_Type="application/warc-fields"),
+        foreign_record("request", b"GET / HTTP/1.1\r\nHost: a.test\r\n\r\n", Content_Type="application/http; msgtype=request"),
+        foreign_record("response", b"HTTP/1.1 200 OK\r\nno colon here\r\nServer: \xff\r\n\r\nplain body", Content_Type=http),
+        foreign_record("response", b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n5;x=1\r\nin tw\r\n7\r\no parts\r\n0\r\n\r\n", Content_Type=http),
+        foreign_record("response", b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\njoined already", Content_Type=http),
+        foreign_record("response", b"dns text", Content_Type="text/dns"),
+        foreign_record("revisit", b"", WARC_Refers_To="<urn:uuid:7>", WARC_Payload_Digest="sha1:ABC"),
+    ]
+    dictionary = zstandard.train_dictionary(2000, [foreign_record("response", prose(k).encode()) for k in range(200)])
+    body = dictionary.as_bytes()
+    body = zstandard.compress(body) if packed else body
+    pack = zstandard.ZstdCompressor(dict_data=dictionary).compress
+    path = tmp_path / "other.warc.zst"
+    path.write_bytes(struct.pack("<II", DICTIONARY_FRAME, len(body)) + body + b"".join(map(pack, records)))
+    found = list(read_archive(str(path)))
+    assert [(r["record_type"], r["payload"]) for r in found] == [("response", b"plain body"), ("response", b"in two parts"), ("response", b"joined already"), ("revisit", None)]
+    assert {(r["record_id"], r["page_id"], r["refers_to"]) for r in found} == {("urn:uuid:1-2", None, None)}
+    with pytest.raises(WarcError):
+        parse_record(foreign_record("response", b"HTTP/1.1 200 OK\r\n\r\nbody", WARC_Payload_Digest="sha1:ABC"))
+
+
 def test_only_the_story_is_kept(spark, tmp_path):
     odd = [(None, None), ("http://b.test/", ""), ("http://b.test/x", "plain   text"), ("no url", "<p>open <b>tags"), ("http://b.test/y", "<nav>menu</nav>")]
     some = [(f"http://a.test/{n}", PAGE.format(n=n)) for n in range(12)] + odd
