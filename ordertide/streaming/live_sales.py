@@ -2,6 +2,7 @@
 
 An order counts once, under its first message. The stream's state holds that
 message for every order, because one that arrives late may be earlier still.
+It is kept in RocksDB, on disk, so it may outgrow the executors' memory.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from ordertide.sources.messages import MessageSource, read_message_stream
 from ordertide.streaming import fs
 from ordertide.streaming.versions import DailyTable
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def first_messages(messages: DataFrame) -> DataFrame:
     """Each order's first message so far, from a stream of messages.
@@ -107,8 +110,13 @@ def run_live_sales(spark: SparkSession, source: MessageSource, folder: str, trig
     on where the last run stopped.
     """
     live = LiveSales(spark, folder)
+    # The setting holds for this stream's own session and leaves the caller's as it is.
+    streaming = spark.newSession()
+    for name, value in {"spark.sql.session.timeZone": "UTC", "spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions")}.items():
+        streaming.conf.set(name, value)
+    streaming.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     (
-        first_messages(read_message_stream(spark, source))
+        first_messages(read_message_stream(streaming, source))
         .writeStream.outputMode("update")
         .foreachBatch(live.update)
         .option("checkpointLocation", f"{folder}/checkpoint")
