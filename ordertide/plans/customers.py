@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.operators import audience, history, recommend, sequences
+from ordertide.operators import audience, history, recommend, retention, sequences
 from ordertide.plans.sales import SILVER_CTE, silver_table
 from ordertide.session import run_folder
 from ordertide.sources.tables import read_table
@@ -39,6 +39,11 @@ def product_recommendations(spark: SparkSession, data_dir: str, n: int = recomme
     return recommend.recommend_products(silver_table(spark, data_dir, run_folder(spark, "product_recommendations")), n, horizon)
 
 
+def returning_customers(spark: SparkSession, data_dir: str, horizon: int = retention.HORIZON) -> DataFrame:
+    """Each customer's chance of ordering again within four weeks, beside whether they did."""
+    return retention.returning_customers(silver_table(spark, data_dir, run_folder(spark, "returning_customers")), horizon)
+
+
 # The jobs above in plain SQL (DuckDB dialect), each table being a view of its own name.
 
 COUNTRY_AT_ORDER_TIME_SQL = SILVER_CTE + """,
