@@ -6,7 +6,7 @@ stream at once.
 """
 
 from ordertide.functions.text import decode_utf8, is_blank
-from ordertide.functions.payload import parse_order_json, malformed_flag
+from ordertide.functions.payload import holds_object, parse_order_json, malformed_flag
 from ordertide.functions.event_time import parse_event_time, utc_date, format_event_time
 from ordertide.functions.money import round_money, cents_decimal, items_total, money_double
 from ordertide.functions.encode import encode_order_json, encode_message_key
@@ -14,6 +14,7 @@ from ordertide.functions.encode import encode_order_json, encode_message_key
 __all__ = [
     "decode_utf8",
     "is_blank",
+    "holds_object",
     "parse_order_json",
     "malformed_flag",
     "parse_event_time",

@@ -60,6 +60,13 @@ def _named(**fields: Column) -> Column:
     return F.named_struct(*[part for name, value in fields.items() for part in (F.lit(name), value)])
 
 
+def holds_object(text: Column) -> Column:
+    """Whether ``parse_order_json`` finds a JSON object in a text; false for NULL and blank ones."""
+    # Text fields take any value, so here the reader flags only what is not one JSON object.
+    read = F.from_json(text, _texts(["order_id", CORRUPT_FIELD]), _JSON_OPTIONS)
+    return read.isNotNull() & read[CORRUPT_FIELD].isNull()
+
+
 def _exact_order(text: Column) -> Column:
     """The order of a payload, its values read as text first and judged by how they were written.
 
@@ -111,11 +118,9 @@ def _marked_order(text: Column, string: Column, number: Column) -> Column:
         wrong = wrong | (order["stated_total"].isNotNull() & order["total_amount"].isNull())
         return _named(**{f.name: order[f.name] for f in ORDER_PAYLOAD}, **{CORRUPT_FIELD: F.when(wrong, text)})
 
-    # Text fields take any value, so here the reader flags only what is not one JSON object.
-    broken = F.from_json(text, _texts(["order_id", CORRUPT_FIELD]), _JSON_OPTIONS)[CORRUPT_FIELD].isNotNull()
     nothing = _named(**{f.name: F.lit(None).cast(f.dataType) for f in ORDER_PAYLOAD}, **{CORRUPT_FIELD: text})
     read = F.from_json(marked, _texts(ORDER_PAYLOAD.fieldNames()), _JSON_OPTIONS)
-    return F.when(broken, nothing).otherwise(_bound(_bound(read, order), checked))
+    return F.when(~holds_object(text), nothing).otherwise(_bound(_bound(read, order), checked))
 
 
 def parse_order_json(text: Column) -> Column:

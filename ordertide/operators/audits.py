@@ -87,9 +87,9 @@ def row_rule_flags() -> list[tuple[str, Column]]:
     ]
 
 
-def audit_required_fields(bronze: DataFrame) -> DataFrame:
+def audit_required_fields(bronze: DataFrame, *extra: str) -> DataFrame:
     """Bronze rows that lack a required field, have no item, or hold an incomplete item."""
-    listed = bronze.select(*KEY, "order_id", _names(row_rule_flags()).alias("violations"))
+    listed = bronze.select(*KEY, "order_id", *extra, _names(row_rule_flags()).alias("violations"))
     return listed.filter(F.size("violations") > 0)
 
 

@@ -43,9 +43,9 @@ def silver_orders(bronze: DataFrame) -> DataFrame:
     return latest_versions(complete.select(*SILVER_COLUMNS, "kafka_timestamp"))
 
 
-def incomplete_orders(bronze: DataFrame) -> DataFrame:
+def incomplete_orders(bronze: DataFrame, *extra: str) -> DataFrame:
     """The bronze rows that silver_orders sets aside, each message once, with the rules they break."""
-    return audit_required_fields(bronze).select("topic", "partition", "offset", "violations").distinct()
+    return audit_required_fields(bronze, *extra).select("topic", "partition", "offset", "violations", *extra).distinct()
 
 
 def sales_kpis(silver: DataFrame) -> DataFrame:

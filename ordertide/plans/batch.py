@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.operators import arrivals, audits, enrich, ingest, nest, preview, quarantine
+from ordertide.operators import arrivals, audits, drift, enrich, ingest, nest, preview, quarantine
 from ordertide.sources import bronze as bronze_source
 from ordertide.sources.dimensions import customer_csv_scan as _customers, product_csv_scan as _products
 from ordertide.sources.tables import read_table, spread_narrow, table_path
@@ -103,6 +103,11 @@ def payload_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.payload_expand(_messages(spark, data_dir))
 
 
+def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and value type in the backlog's payloads, whether the order schema declares it, and when it was sent."""
+    return drift.payload_fields_sent(_messages(spark, data_dir))
+
+
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payload ts text beside the UTC instant it names."""
     return ingest.event_times(_messages(spark, data_dir))

@@ -20,6 +20,7 @@ from ordertide.sources.dimensions import customers_from_text, product_csv_scan
 from ordertide.sources.messages import MessageSource, read_messages
 from ordertide.sources.tables import read_table, spread_narrow
 from ordertide.streaming.compaction import compact
+from ordertide.streaming.erasure import OrderTables
 from ordertide.streaming.live_sales import run_live_sales
 from ordertide.streaming.pipeline import IngestConfig, backfill, run_ingest
 from ordertide.streaming.publish import publish_to_log, to_messages
@@ -116,6 +117,19 @@ def medallion_refresh(spark: SparkSession, data_dir: str, folder: str | None = N
     return refresh_sales(spark, message_table_source(data_dir), history, folder or run_folder(spark, "medallion_refresh"))
 
 
+def customer_erasure(
+    spark: SparkSession, data_dir: str, customer_ids: tuple[str, ...] = ("C000000000001",), folder: str | None = None
+) -> DataFrame:
+    """Land bronze and the strict quarantine, build Silver, erase the customers from all of them and list the rows left."""
+    tables = OrderTables(folder or run_folder(spark, "customer_erasure"))
+    messages = spread_narrow(read_table(spark, data_dir, "order_messages"))
+    quarantine = ingest.quarantined(messages, ingest.STRICT, F.lit(datetime.now(timezone.utc))).persist()
+    tables.land(read_table(spark, data_dir, "bronze_orders"), quarantine)
+    quarantine.unpersist()
+    tables.erase(spark, customer_ids)
+    return tables.rows(spark)
+
+
 def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the whole backlog in one batch into its own folders and return bronze."""
     run = run_folder(spark, "bronze_backfill")

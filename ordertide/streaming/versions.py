@@ -53,20 +53,32 @@ class DailyTable:
         current = [r[0] for r in latest.select(self._place()).collect()]
         return self._rows(spark).filter(self._place().isin(current)).select(self.schema.fieldNames())
 
-    def clean(self, spark: SparkSession, keep: int = 1) -> None:
+    def last_batch(self, spark: SparkSession) -> int:
+        """The number of the latest batch, -1 for an empty table."""
+        latest = self._days(spark).agg(F.max("version")).first()[0]
+        return int(latest[:12]) if latest else -1
+
+    def clean(self, spark: SparkSession, keep: int = 1) -> list[str]:
         """Remove replaced versions of days, except the ``keep`` latest ones of each.
 
         Readers that began on a kept version can finish, and with one kept the
         last batch can be repeated. Of a batch that was tried twice only the
-        last try counts. Versions that other runs wrote are left alone. A
-        clean-up that broke off can be repeated.
+        last try counts. A clean-up that broke off can be repeated.
+
+        Versions that other runs wrote are left alone. Returns the folders of
+        those that could go as well.
         """
         tries = self._days(spark).groupBy(self.day, F.substring("version", 1, 12).alias("batch")).agg(F.max("version").alias("version"))
         newest = Window.partitionBy(self.day).orderBy(F.desc("version"))
         kept = tries.withColumn("age", F.row_number().over(newest)).filter(F.col("age") <= 1 + keep)
-        replaced = self._days(spark).filter(F.col("version").isin(list(self.written))).join(kept, [self.day, "version"], "left_anti")
-        for row in replaced.collect():
-            fs.remove_folder(spark, f"{self.folder}/rows/version={row['version']}/{self.day}={row[self.day]}")
+        left = []
+        for row in self._days(spark).join(kept, [self.day, "version"], "left_anti").collect():
+            replaced = f"{self.folder}/rows/version={row['version']}/{self.day}={row[self.day]}"
+            if row["version"] in self.written:
+                fs.remove_folder(spark, replaced)
+            elif fs.exists(spark, replaced):
+                left.append(replaced)
+        return left
 
     def stored_versions(self, spark: SparkSession) -> DataFrame:
         """How many versions of each day have files, the current one included."""
