@@ -3,8 +3,8 @@
 A shard is one file: a header, the index and the ids of its documents, end to
 end. The index codes two rising sequences, the document ids and the end of
 each document in the id array, in about ``2 + log2(range / count)`` bits an
-entry, and a select on them gives any document's position without a table of
-64-bit offsets. Ids take 2 bytes while the vocabulary allows it, else 4.
+entry. Readers find documents by select on them, a run at a time, and never
+hold a table of 64-bit offsets. Ids take 2 bytes while the vocabulary allows it, else 4.
 
 Each writing task names its files anew and reports them in a manifest. Only
 files in the manifest count, so a task that is run again leaves nothing wrong.
@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import struct
 import uuid
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,6 +43,7 @@ class EliasFano:
     """
 
     SAMPLE = 256
+    STRETCH = 1 << 16  # bytes counted at a time to find the samples
 
     def __init__(self, count: int, largest: int, base: int, low: int, lows: bytes, highs: bytes):
         self.count, self.largest, self.base, self.low, self.lows, self.highs = count, largest, base, low, lows, highs
@@ -72,20 +74,27 @@ class EliasFano:
             raise ValueError(f"an index part of {len(data)} bytes should have {end}")
         return cls(count, largest, base, low, data[_PART.size : cut], data[cut:])
 
+    def _sampled(self) -> np.ndarray:
+        """For every SAMPLE-th value: the byte that holds its bit, and how many values have theirs before that byte."""
+        if self._samples is None:
+            bits, before, found = np.frombuffer(self.highs, np.uint8), 0, []
+            for first in range(0, len(bits), self.STRETCH):
+                rank = before + np.cumsum(np.bitwise_count(bits[first : first + self.STRETCH]), dtype=np.int64)
+                want = np.arange(-(-before // self.SAMPLE) * self.SAMPLE, int(rank[-1]), self.SAMPLE)
+                at = np.searchsorted(rank, want, side="right")
+                found.append(np.stack([first + at, np.where(at > 0, rank[at - 1], before)]))
+                before = int(rank[-1])
+            self._samples = np.concatenate(found, axis=1)
+        return self._samples
+
     def select(self, i: int) -> int:
         """Value number ``i``."""
         if not 0 <= i < self.count:
             raise IndexError(i)
-        bits = np.frombuffer(self.highs, np.uint8)
-        if self._samples is None:
-            rank = np.cumsum(np.bitwise_count(bits), dtype=np.int64)
-            want = np.arange(0, self.count, self.SAMPLE)
-            at = np.searchsorted(rank, want, side="right")
-            self._samples = np.stack([at, np.where(at > 0, rank[at - 1], 0)])
-        at, before = (int(x) for x in self._samples[:, i // self.SAMPLE])
-        while before + (n := int(bits[at]).bit_count()) <= i:
+        at, before = (int(x) for x in self._sampled()[:, i // self.SAMPLE])
+        while before + (n := self.highs[at].bit_count()) <= i:
             before, at = before + n, at + 1
-        byte = int(bits[at])
+        byte = self.highs[at]
         for _ in range(i - before):
             byte &= byte - 1
         high = at * 8 + (byte & -byte).bit_length() - 1 - i
@@ -93,12 +102,23 @@ class EliasFano:
         lows = int.from_bytes(self.lows[start // 8 : (start + self.low + 7) // 8], "little")
         return self.base + (high << self.low | lows >> start % 8 & (1 << self.low) - 1)
 
-    def values(self) -> np.ndarray:
-        """All values: the select of every rank at once."""
-        ones = np.flatnonzero(np.unpackbits(np.frombuffer(self.highs, np.uint8), bitorder="little"))
-        high = (ones - np.arange(self.count)).astype(np.int64) << self.low
-        bits = np.unpackbits(np.frombuffer(self.lows, np.uint8), count=self.count * self.low, bitorder="little")
-        return self.base + high + bits.reshape(self.count, self.low).astype(np.int64) @ (1 << np.arange(self.low, dtype=np.int64))
+    def between(self, i: int, j: int) -> np.ndarray:
+        """Values number ``i`` to ``j`` - 1, read from their own bits alone."""
+        if i >= j:
+            return np.empty(0, np.int64)
+        places = self._sampled()
+        at, before = (int(x) for x in places[:, i // self.SAMPLE])
+        later = (j - 1) // self.SAMPLE + 1
+        end = int(places[0, later]) + 1 if later < places.shape[1] else len(self.highs)
+        ones = np.flatnonzero(np.unpackbits(np.frombuffer(self.highs, np.uint8)[at:end], bitorder="little"))[i - before : j - before]
+        high = (at * 8 + ones - np.arange(i, j)).astype(np.int64) << self.low
+        start, stop = i * self.low, j * self.low
+        bits = np.unpackbits(np.frombuffer(self.lows, np.uint8)[start // 8 : (stop + 7) // 8], bitorder="little")[start % 8 :][: stop - start]
+        return self.base + high + bits.reshape(j - i, self.low).astype(np.int64) @ (1 << np.arange(self.low, dtype=np.int64))
+
+    def last_up_to(self, value: int) -> int:
+        """The number of the last value that isn't above ``value``, -1 if all are."""
+        return bisect_right(range(self.count), value, key=self.select) - 1
 
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
@@ -143,14 +163,16 @@ def read_shard(path: str, block: int = 4 << 20) -> Iterator[tuple[np.ndarray, np
         magic, width, a, b = _HEAD.unpack(f.read(_HEAD.size))
         if magic != MAGIC:
             raise ValueError(f"{path} is not a token shard")
-        docs, ends = (EliasFano.from_bytes(f.read(n)).values() for n in (a, b))
+        docs, ends = (EliasFano.from_bytes(f.read(n)) for n in (a, b))
         at = 0
-        while at < len(docs):
-            to = max(at + 1, int(np.searchsorted(ends, ends[at] + block, side="right")) - 1)
-            data = f.read(int(ends[to] - ends[at]) * width)
-            if len(data) != (ends[to] - ends[at]) * width:
+        while at < docs.count:
+            to = max(at + 1, ends.last_up_to(ends.select(at) + block))
+            bounds = ends.between(at, to + 1)
+            size = int(bounds[-1] - bounds[0]) * width
+            data = f.read(size)
+            if len(data) != size:
                 raise ValueError(f"{path} is cut short")
-            yield docs[at:to], ends[at : to + 1], np.frombuffer(data, f"<u{width}").astype("<u4")
+            yield docs.between(at, to), bounds, np.frombuffer(data, f"<u{width}").astype("<u4")
             at = to
 
 

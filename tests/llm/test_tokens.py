@@ -2,11 +2,13 @@
 
 import random
 import tracemalloc
+from bisect import bisect_right
 from collections import defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from ordertide.llm.blocks import texts
@@ -19,7 +21,10 @@ from samples import ODD_TEXTS, document_table, prose, tokenizer_file
 @pytest.mark.parametrize("values", [[], [0], [7, 7, 7], list(range(700)), sorted(random.Random(1).choices(range(10**12), k=1000))])
 def test_elias_fano_gives_back_every_value(values):
     coded = EliasFano.from_bytes(EliasFano.encode(np.array(values, np.int64)).to_bytes())
-    assert coded.values().tolist() == values
+    for a, b in ((0, len(values)), (300, 600), (255, 257), (len(values) - 1, len(values))):
+        a, b = max(0, a), min(b, len(values))
+        assert coded.between(a, b).tolist() == values[a:b]
+    assert [coded.last_up_to(v) for v in values[:50]] == [bisect_right(values, v) - 1 for v in values[:50]]
     assert [coded.select(k) for k in range(len(values))] == values
 
 
@@ -35,17 +40,27 @@ def test_shards_hold_the_ids_of_whole_texts_in_order(spark, tmp_path):
         start += len(ids)
 
 
+@pytest.mark.parametrize("frequent_one_in", [1 << 18, 20])
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_counts_equal_those_of_whole_texts(spark, name):
+def test_counts_equal_those_of_whole_texts(spark, tmp_path, monkeypatch, name, frequent_one_in):
+    monkeypatch.setattr("ordertide.llm.token_counts.FREQUENT_ONE_IN", frequent_one_in)
     some = ODD_TEXTS + [prose(k, 700) for k in range(3)]
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     expected = [len(tokenizer.encode(t or "", add_special_tokens=False).ids) for t in some]
-    found = count_tokens(document_table(spark, some), tokenizer_file(name)).orderBy("doc_id").collect()
+    found = count_tokens(document_table(spark, some), tokenizer_file(name), str(tmp_path / "counts")).orderBy("doc_id").collect()
     assert [r["n_tokens"] for r in found] == expected
     assert [r["n_bytes"] for r in found] == [len((t or "").encode()) for t in some]
     assert [r["over_limit"] for r in found] == [n > 512 for n in expected]
 
 
+def test_counts_by_a_sentencepiece_model(spark, tmp_path):
+    some = [t for t in ODD_TEXTS if t is None or len(t) < 10_000] + [prose(k, 100) for k in range(3)]
+    path = tokenizer_file("piece_bpe_32k.model")
+    model = SentencePieceProcessor(model_file=path)
+    found = count_tokens(document_table(spark, some), path, str(tmp_path / "counts")).orderBy("doc_id").collect()
+    assert [r["n_tokens"] for r in found] == [len(model.encode(t or "")) for t in some]
+
+
 def test_packing_places_every_id_once_in_full_windows_of_one_mixture(spark, tmp_path):
     some, window = ODD_TEXTS + [prose(k, 60) for k in range(60)], 64
     path = tokenizer_file("word_bpe_49k.json")
