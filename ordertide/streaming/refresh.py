@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -19,6 +19,18 @@ POSITION = ["topic", "partition", "offset"]
 BATCH = StructField("batch", LongType())
 
 
+def spanned(rows: DataFrame) -> Column:
+    """Whether a position lies between the first and the last offset that ``rows`` have of its topic partition.
+
+    The driver reads a row for each topic partition.
+    """
+    spans = rows.groupBy("topic", "partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last")).collect()
+    found = F.lit(False)
+    for s in spans:
+        found = found | ((F.col("topic") == s["topic"]) & (F.col("partition") == s["partition"]) & F.col("offset").between(s["first"], s["last"]))
+    return found
+
+
 @dataclass(frozen=True)
 class AppendedTable:
     """A table that grows by batches and holds each message position once."""
@@ -33,12 +45,14 @@ class AppendedTable:
     def append(self, rows: DataFrame, batch: int, held: DataFrame | None = None) -> None:
         """Add the rows whose position neither the table nor ``held`` has.
 
-        A repeated batch adds only what its first try did not.
+        A repeated batch adds only what its first try did not. Beside ``held``,
+        only the stretches of offsets that ``rows`` span are read: files of
+        other stretches are skipped by their statistics.
         """
         spark = rows.sparkSession
         known = self.read(spark).select(POSITION)
         if held is not None:
-            known = known.unionByName(held.select(POSITION))
+            known = known.unionByName(held.select(POSITION)).filter(spanned(rows))
         new = rows.dropDuplicates(POSITION).join(known, POSITION, "left_anti")
         new.select(self.schema.fieldNames()).withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("batch").parquet(
             self.folder
