@@ -3,7 +3,7 @@
 Texts are cut into pre-tokens. The tokenizer sees each distinct one once, and a
 document's count is the sum over its pre-tokens of frequency times pieces. The
 frequent pre-tokens, a bounded number by their share of all, go to every task.
-The rest are joined to the documents that have them. Long pre-tokens seldom
+The rest are joined, by 64-bit hashes, to the documents that have them. Long pre-tokens seldom
 come back, so their pieces are counted where they stand.
 """
 
@@ -89,8 +89,10 @@ def count_tokens(docs: DataFrame, tokenizer: str, folder: str, limit: int = 512)
             yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "n_bytes", "n", "rare"])
 
     rows = texts(docs, F.monotonically_increasing_id().alias("row"))
-    counted = kept(rows.mapInArrow(add_up, "row long, doc_id long, n_bytes long, n long, rare array<string>"), f"{folder}/counted")
-    rare = counted.select("row", F.explode("rare").alias("word")).join(every.filter(~frequent).select("word", "pieces"), "word")
+    counted = rows.mapInArrow(add_up, "row long, doc_id long, n_bytes long, n long, rare array<string>")
+    counted = kept(counted.withColumn("rare", F.transform("rare", lambda word: F.xxhash64(word))), f"{folder}/counted")
+    others = every.filter(~frequent).select(F.xxhash64("word").alias("key"), "pieces")
+    rare = counted.select("row", F.explode("rare").alias("key")).join(others, "key")
     rare = rare.groupBy("row").agg(F.sum("pieces").alias("more"))
     n_tokens = F.col("n") + F.coalesce("more", F.lit(0))
     return counted.join(rare, "row", "left").select("doc_id", "n_bytes", n_tokens.alias("n_tokens"), (n_tokens > limit).alias("over_limit"))
