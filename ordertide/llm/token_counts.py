@@ -23,7 +23,8 @@ from ordertide.llm.tokenizing import block_tokenizer, cut_texts
 from ordertide.session import run_folder
 
 #: A pre-token that makes up at least one in so many of all is frequent, so there are no more of them than this.
-FREQUENT_ONE_IN = 1 << 18
+#: So many take a worker about 250 MB. Ordinary text has a tenth of them.
+FREQUENT_ONE_IN = 1 << 21
 #: Longer pre-tokens, in characters, are counted where they stand.
 LONGEST = 100
 #: Pre-tokens that a task adds up before it hands them on.

@@ -40,7 +40,7 @@ def test_shards_hold_the_ids_of_whole_texts_in_order(spark, tmp_path):
         start += len(ids)
 
 
-@pytest.mark.parametrize("frequent_one_in", [1 << 18, 20])
+@pytest.mark.parametrize("frequent_one_in", [1 << 21, 20])
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_counts_equal_those_of_whole_texts(spark, tmp_path, monkeypatch, name, frequent_one_in):
     monkeypatch.setattr("ordertide.llm.token_counts.FREQUENT_ONE_IN", frequent_one_in)
