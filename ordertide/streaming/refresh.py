@@ -31,6 +31,12 @@ def spanned(rows: DataFrame) -> Column:
     return found
 
 
+def _repeats(positions: DataFrame) -> bool:
+    """Whether any position is there twice."""
+    most = positions.groupBy(POSITION).count().agg(F.max("count")).first()[0]
+    return most is not None and most > 1
+
+
 @dataclass(frozen=True)
 class AppendedTable:
     """A table that grows by batches and holds each message position once."""
@@ -42,18 +48,25 @@ class AppendedTable:
         fs.mkdirs(spark, self.folder)
         return spark.read.schema(StructType(self.schema.fields + [BATCH])).parquet(self.folder)
 
-    def append(self, rows: DataFrame, batch: int, held: DataFrame | None = None) -> None:
+    def append(self, rows: DataFrame, batch: int, held: DataFrame | None = None, messages: DataFrame | None = None) -> None:
         """Add the rows whose position neither the table nor ``held`` has.
 
         A repeated batch adds only what its first try did not. Beside ``held``,
         only the stretches of offsets that ``rows`` span are read: files of
         other stretches are skipped by their statistics.
+
+        Positions are taken from ``messages``, if given: those that ``rows``
+        were parsed from. Unless one of them comes up twice, all rows are new
+        and are written where they are parsed, without a shuffle.
         """
         spark = rows.sparkSession
         known = self.read(spark).select(POSITION)
+        positions = (rows if messages is None else messages).select(POSITION)
         if held is not None:
-            known = known.unionByName(held.select(POSITION)).filter(spanned(rows))
-        new = rows.dropDuplicates(POSITION).join(known, POSITION, "left_anti")
+            known = known.unionByName(held.select(POSITION)).filter(spanned(positions))
+        new = rows
+        if messages is None or _repeats(positions.unionByName(known)):
+            new = rows.dropDuplicates(POSITION).join(known, POSITION, "left_anti")
         new.select(self.schema.fieldNames()).withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("batch").parquet(
             self.folder
         )
@@ -82,7 +95,7 @@ class SalesLayers:
         clock = F.lit(datetime.now(timezone.utc))
         self.quarantine.append(ingest.quarantined(messages, clock=clock), batch)
         rows = ingest.accepted(ingest.parse_messages(messages, ingest.LENIENT, clock))
-        self.bronze.append(rows, batch, self.history)
+        self.bronze.append(rows, batch, self.history, messages)
         # Read back in the caller's session: a stream's own session can't split a busy day over tasks.
         landed = self.bronze.read(self.history.sparkSession).filter(F.col("batch") == batch)
         self._update(landed.drop("batch"), batch)
@@ -106,19 +119,16 @@ class SalesLayers:
             .drop("former")
             .persist()
         )
-        days = (
-            changes.select(F.explode(F.array("order_date", "former_date")).alias("order_date"))
-            .filter(F.col("order_date").isNotNull())
-            .distinct()
-            .persist()
-        )
-        # A row for each calendar day at most, so it can go to every task.
+        # A row for each calendar day at most, so it can go to every task. Held as plain
+        # values, as a write to the Silver folder makes Spark drop what it cached from there.
+        dates = changes.select(F.explode(F.array("order_date", "former_date")).alias("order_date")).filter("order_date IS NOT NULL")
+        numbers = [tuple(r) for r in dates.select(F.unix_date("order_date")).distinct().collect()]
+        days = spark.createDataFrame(numbers, "day int").select(F.date_from_unix_date("day").alias("order_date"))
         unchanged = held.join(F.broadcast(days), "order_date", "left_semi").join(changes, "order_id", "left_anti")
         self.silver.replace(unchanged.unionByName(changes.drop("former_date")), days, batch)
 
         current = self.silver.read(spark, before=batch + 1).join(F.broadcast(days), "order_date", "left_semi")
         self.kpis.replace(sales.sales_kpis(current), days, batch)
-        days.unpersist()
         changes.unpersist()
 
 

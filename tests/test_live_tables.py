@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from ordertide.functions import items_total
 from ordertide.operators import ingest, sales
 from ordertide.plans import flows
+from ordertide.schemas import BRONZE
 from ordertide.sources.tables import read_table
+from ordertide.streaming.refresh import AppendedTable
 from support import assert_same_rows, data_dir, spark_rows
 
 
@@ -77,3 +79,22 @@ def test_refresh_equals_a_full_rebuild(spark, tmp_path):
     assert_same_rows(spark_rows(refreshed), spark_rows(rebuilt))
     again = flows.medallion_refresh(spark, str(tmp_path), f"{tmp_path}/layers")
     assert_same_rows(spark_rows(again), spark_rows(rebuilt))
+
+
+def test_new_rows_are_read_once_and_held_ones_left_out(spark, tmp_path):
+    history = read_table(spark, data_dir("sf0.001"), "bronze_orders")
+    held, new = history.filter("offset % 2 = 0"), history.filter("offset % 2 = 1")
+    read = spark.sparkContext.accumulator(0)
+
+    def country(value):
+        read.add(1)
+        return value
+
+    def marked(rows):
+        return rows.withColumn("country", F.udf(country)("country"))
+
+    table = AppendedTable(str(tmp_path), BRONZE)
+    table.append(marked(new), 1, held, new)
+    assert read.value == new.count()
+    table.append(marked(history.unionByName(new)), 2, held, history.unionByName(new))
+    assert_same_rows(spark_rows(table.read(spark).drop("batch")), spark_rows(new.select(BRONZE.fieldNames())))
