@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordertide.operators import ingest
+from ordertide.plans import flows
 from ordertide.schemas import ENVELOPE, QUARANTINE
 from ordertide.sources.bronze import read_sink_table
 from ordertide.sources.messages import MessageSource
@@ -115,3 +116,12 @@ def test_late_and_repeated_orders_all_land_under_arrival_date(spark, tmp_path):
     assert all(r["p_date"] == r["ingested_at"].date() for r in rows)
     late = next(r for r in rows if r["order_id"] == "late")
     assert late["ts"] == dt.datetime(2025, 1, 1)
+
+
+def test_writers_of_a_date_take_a_large_backlog_in_parts(spark, tmp_path, monkeypatch):
+    messages = read_table(spark, data_dir("sf0.001"), "order_messages")
+    messages.repartition(3).write.parquet(f"{tmp_path}/order_messages.parquet")
+    monkeypatch.setattr(flows, "BYTES_PER_WRITER", 1)  # less than any file, so each is a part
+    files = [r["file_rows"] for r in flows.bronze_file_layout(spark, str(tmp_path)).collect()]
+    assert len(files) == 3
+    assert sum(files) == flows.bronze_ingest(spark, str(tmp_path)).count()
