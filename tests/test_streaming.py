@@ -13,6 +13,7 @@ from ordertide.schemas import ENVELOPE, QUARANTINE
 from ordertide.sources.bronze import read_sink_table
 from ordertide.sources.messages import MessageSource
 from ordertide.sources.tables import read_table
+from ordertide.streaming import pipeline
 from ordertide.streaming.pipeline import IngestConfig, run_ingest, start_ingest
 from support import assert_same_rows, data_dir, spark_rows
 
@@ -125,3 +126,19 @@ def test_writers_of_a_date_take_a_large_backlog_in_parts(spark, tmp_path, monkey
     files = [r["file_rows"] for r in flows.bronze_file_layout(spark, str(tmp_path)).collect()]
     assert len(files) == 3
     assert sum(files) == flows.bronze_ingest(spark, str(tmp_path)).count()
+
+
+def test_a_backlog_is_written_without_sorting_it_by_date(spark, tmp_path, monkeypatch):
+    made_up_messages(spark, [payload("o-1")]).write.parquet(str(tmp_path / "log"))
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before, found = spark.conf.get(setting), []
+
+    def start(session, *args):
+        found.append(int(session.conf.get(setting)))
+        return start_ingest(session, *args)
+
+    monkeypatch.setattr(pipeline, "start_ingest", start)
+    cfg = config(tmp_path)
+    run_ingest(spark, MessageSource.files(str(tmp_path / "log")), cfg)
+    assert found[0] > 0 and spark.conf.get(setting) == before
+    assert bronze_of(spark, cfg).count() == 1
