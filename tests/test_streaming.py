@@ -14,7 +14,7 @@ from ordertide.sources.bronze import read_sink_table
 from ordertide.sources.messages import MessageSource
 from ordertide.sources.tables import read_table
 from ordertide.streaming import pipeline
-from ordertide.streaming.pipeline import IngestConfig, run_ingest, start_ingest
+from ordertide.streaming.pipeline import IngestConfig, run_ingest, run_lanes, start_ingest
 from support import assert_same_rows, data_dir, spark_rows
 
 
@@ -142,3 +142,13 @@ def test_a_backlog_is_written_without_sorting_it_by_date(spark, tmp_path, monkey
     run_ingest(spark, MessageSource.files(str(tmp_path / "log")), cfg)
     assert found[0] > 0 and spark.conf.get(setting) == before
     assert bronze_of(spark, cfg).count() == 1
+
+
+def test_logs_drained_at_once_never_share_a_stamp(spark, tmp_path):
+    lanes = []
+    for name in ("a", "b", "c"):
+        made_up_messages(spark, [payload(f"o-{name}")]).write.parquet(str(tmp_path / name / "log"))
+        lanes.append((MessageSource.files(str(tmp_path / name / "log")), config(tmp_path / name)))
+    run_lanes(spark, lanes)
+    landed = [bronze_of(spark, cfg).selectExpr("order_id", "unix_micros(ingested_at) % 1000 AS lane").collect() for _, cfg in lanes]
+    assert [[tuple(r) for r in rows] for rows in landed] == [[("o-a", 0)], [("o-b", 1)], [("o-c", 2)]]
