@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ordertide.functions import event_time
 from ordertide.operators import ingest
 from ordertide.plans import batch, flows
 from ordertide.schemas import BRONZE, QUARANTINE, STRICT_QUARANTINE
@@ -237,3 +238,11 @@ def test_file_layout_laws(spark, folder):
         files = [r["file_rows"] for r in layout if r["p_date"] == date]
         assert sum(files) == rows
         assert len(files) <= 1 + rows // 50_000
+
+
+def test_complete_utc_times_take_the_short_way(spark, monkeypatch):
+    monkeypatch.setattr(event_time, "_instant_from_groups", lambda parts: F.raise_error(F.lit("taken apart")).cast("timestamp"))
+    texts = ["2026-01-02T03:04:05+00:00", "2026-01-02 03:04:05.25Z"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    read = df.select(F.unix_micros(event_time.parse_event_time(F.col("text")))).collect()
+    assert [r[0] for r in read] == [1_767_323_045_000_000, 1_767_323_045_250_000]
